@@ -21,9 +21,10 @@ WGS84_A = 6378137.0
 WGS84_F = 1 / 298.257223563
 WGS84_B = (1 - WGS84_F) * WGS84_A
 
-# Iterations of the lambda fixpoint. Vincenty converges to well below a micrometre within
-# a handful of iterations for any pair of points that is not nearly antipodal.
-VINCENTY_ITERATIONS = 8
+# Iterations of the lambda fixpoint. Each one shrinks the error by about the flattening
+# (1/298): five leave under a micrometre on a 6,000 km leg and nothing measurable on the
+# short legs of a track. Nearly antipodal points, which boats do not sail, need more.
+VINCENTY_ITERATIONS = 5
 
 
 def _wrap_pi(x: Column) -> Column:
@@ -36,68 +37,60 @@ def with_geodesic_nm(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
                      out: str, iterations: int = VINCENTY_ITERATIONS) -> DataFrame:
     """Add ``out``: the ellipsoidal distance in nautical miles between two positions.
 
-    The result is null when any coordinate is null and 0 for identical points.
-    Helper columns are prefixed ``_g`` and dropped before returning.
+    The result is null when any coordinate is null and 0 for identical points. Each
+    iteration is two projections: the sine and cosine of the arc, then the next lambda with
+    the shared terms left to subexpression elimination. Helper columns are prefixed ``_g``
+    and dropped before returning.
     """
     f = WGS84_F
-    one_minus_f = 1 - f
-    d = (df
-         .withColumn("_gL", _wrap_pi(F.radians(F.col(lon2)) - F.radians(F.col(lon1))))
-         .withColumn("_gU1", F.atan(F.lit(one_minus_f) * F.tan(F.radians(F.col(lat1)))))
-         .withColumn("_gU2", F.atan(F.lit(one_minus_f) * F.tan(F.radians(F.col(lat2)))))
-         .withColumn("_gsU1", F.sin("_gU1")).withColumn("_gcU1", F.cos("_gU1"))
-         .withColumn("_gsU2", F.sin("_gU2")).withColumn("_gcU2", F.cos("_gU2"))
-         .withColumn("_glam", F.col("_gL")))
-
-    def terms(frame: DataFrame) -> DataFrame:
-        sin_lam = F.sin("_glam")
-        cos_lam = F.cos("_glam")
-        frame = frame.withColumn(
-            "_gsinS",
-            F.sqrt(F.pow(F.col("_gcU2") * sin_lam, 2)
-                   + F.pow(F.col("_gcU1") * F.col("_gsU2")
-                           - F.col("_gsU1") * F.col("_gcU2") * cos_lam, 2)))
-        frame = frame.withColumn(
-            "_gcosS", F.col("_gsU1") * F.col("_gsU2") + F.col("_gcU1") * F.col("_gcU2") * cos_lam)
-        frame = frame.withColumn("_gsig", F.atan2("_gsinS", "_gcosS"))
-        frame = frame.withColumn(
-            "_gsinA",
-            F.when(F.col("_gsinS") == 0, F.lit(0.0))
-             .otherwise(F.col("_gcU1") * F.col("_gcU2") * sin_lam / F.col("_gsinS")))
-        frame = frame.withColumn("_gcos2A", F.lit(1.0) - F.col("_gsinA") * F.col("_gsinA"))
-        frame = frame.withColumn(
-            "_gcos2Sm",
-            F.when(F.col("_gcos2A") == 0, F.lit(0.0))
-             .otherwise(F.col("_gcosS") - F.lit(2.0) * F.col("_gsU1") * F.col("_gsU2")
-                        / F.col("_gcos2A")))
-        return frame
-
-    for _ in range(iterations):
-        d = terms(d)
-        c = F.lit(f / 16) * F.col("_gcos2A") * (F.lit(4.0) + F.lit(f) * (F.lit(4.0) - F.lit(3.0) * F.col("_gcos2A")))
-        d = d.withColumn("_gC", c)
-        d = d.withColumn(
-            "_glam",
-            F.col("_gL") + (F.lit(1.0) - F.col("_gC")) * F.lit(f) * F.col("_gsinA")
-            * (F.col("_gsig") + F.col("_gC") * F.col("_gsinS")
-               * (F.col("_gcos2Sm") + F.col("_gC") * F.col("_gcosS")
-                  * (F.lit(-1.0) + F.lit(2.0) * F.col("_gcos2Sm") * F.col("_gcos2Sm")))))
-    d = terms(d)
-    u2 = F.col("_gcos2A") * F.lit((WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2)
-    d = d.withColumn("_gusq", u2)
-    u = F.col("_gusq")
+    c = F.col
+    d = df.select("*",
+                  _wrap_pi(F.radians(c(lon2)) - F.radians(c(lon1))).alias("_gL"),
+                  F.atan(F.lit(1 - f) * F.tan(F.radians(c(lat1)))).alias("_gU1"),
+                  F.atan(F.lit(1 - f) * F.tan(F.radians(c(lat2)))).alias("_gU2"))
+    d = d.select("*", F.sin("_gU1").alias("_gsU1"), F.cos("_gU1").alias("_gcU1"),
+                 F.sin("_gU2").alias("_gsU2"), F.cos("_gU2").alias("_gcU2"),
+                 c("_gL").alias("_glam0"))
+
+    def arc(frame: DataFrame, i: int) -> DataFrame:
+        lam = c(f"_glam{i}")
+        return frame.select(
+            "*",
+            F.sqrt(F.pow(c("_gcU2") * F.sin(lam), 2)
+                   + F.pow(c("_gcU1") * c("_gsU2") - c("_gsU1") * c("_gcU2") * F.cos(lam), 2)
+                   ).alias(f"_gsinS{i}"),
+            (c("_gsU1") * c("_gsU2") + c("_gcU1") * c("_gcU2") * F.cos(lam)).alias(f"_gcosS{i}"))
+
+    def parts(i: int):
+        sin_s, cos_s = c(f"_gsinS{i}"), c(f"_gcosS{i}")
+        sig = F.atan2(sin_s, cos_s)
+        sin_a = F.when(sin_s == 0, F.lit(0.0)).otherwise(
+            c("_gcU1") * c("_gcU2") * F.sin(c(f"_glam{i}")) / sin_s)
+        cos2a = F.lit(1.0) - sin_a * sin_a
+        cos2sm = F.when(cos2a == 0, F.lit(0.0)).otherwise(
+            cos_s - F.lit(2.0) * c("_gsU1") * c("_gsU2") / cos2a)
+        return sin_s, cos_s, sig, sin_a, cos2a, cos2sm
+
+    for i in range(iterations):
+        d = arc(d, i)
+        sin_s, cos_s, sig, sin_a, cos2a, cos2sm = parts(i)
+        cc = F.lit(f / 16) * cos2a * (F.lit(4.0) + F.lit(f) * (F.lit(4.0) - F.lit(3.0) * cos2a))
+        lam_next = c("_gL") + (F.lit(1.0) - cc) * F.lit(f) * sin_a * (
+            sig + cc * sin_s * (cos2sm + cc * cos_s * (F.lit(-1.0) + F.lit(2.0) * cos2sm * cos2sm)))
+        d = d.select("*", lam_next.alias(f"_glam{i + 1}"))
+    n = iterations
+    d = arc(d, n)
+    sin_s, cos_s, sig, _sin_a, cos2a, cs = parts(n)
+    u = cos2a * F.lit((WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2)
     big_a = F.lit(1.0) + u / 16384 * (F.lit(4096.0) + u * (F.lit(-768.0) + u * (F.lit(320.0) - F.lit(175.0) * u)))
-    big_b = u / 1024 * (F.lit(256.0) + u * (F.lit(-128.0) + u * (F.lit(74.0) - F.lit(47.0) * u)))
-    d = d.withColumn("_gA", big_a).withColumn("_gB", big_b)
-    cs = F.col("_gcos2Sm")
-    bb = F.col("_gB")
-    delta = bb * F.col("_gsinS") * (
-        cs + bb / 4 * (F.col("_gcosS") * (F.lit(-1.0) + F.lit(2.0) * cs * cs)
-                       - bb / 6 * cs * (F.lit(-3.0) + F.lit(4.0) * F.col("_gsinS") * F.col("_gsinS"))
+    bb = u / 1024 * (F.lit(256.0) + u * (F.lit(-128.0) + u * (F.lit(74.0) - F.lit(47.0) * u)))
+    delta = bb * sin_s * (
+        cs + bb / 4 * (cos_s * (F.lit(-1.0) + F.lit(2.0) * cs * cs)
+                       - bb / 6 * cs * (F.lit(-3.0) + F.lit(4.0) * sin_s * sin_s)
                        * (F.lit(-3.0) + F.lit(4.0) * cs * cs)))
-    metres = F.lit(WGS84_B) * F.col("_gA") * (F.col("_gsig") - delta)
-    d = d.withColumn(out, metres / F.lit(NAUTICAL_MILE_M))
-    return d.drop(*[c for c in d.columns if c.startswith("_g")])
+    metres = F.lit(WGS84_B) * big_a * (sig - delta)
+    d = d.select("*", (metres / F.lit(NAUTICAL_MILE_M)).alias(out))
+    return d.select(*[x for x in d.columns if not x.startswith("_g")])
 
 
 def vincenty_sql(source: str, lat1: str, lon1: str, lat2: str, lon2: str, out: str,

@@ -20,12 +20,16 @@ from pyspark.sql import functions as F
 
 from wakelog.config import MS_TO_KNOTS, AnnotatedProfile
 from wakelog.functions.geodesy import with_geodesic_nm
-from wakelog.operators.history import CHUNK, carry_in, previous_value, running_sums, with_chunk
+from wakelog.operators.history import (CHUNK, carry_in, chunk_window, previous_value,
+                                      running_sums, with_chunk)
 
 DEFAULT = AnnotatedProfile()
 ORDER = ("ts", "seq")
 KEY = ("vessel_id",)
 US_PER_S = 1_000_000
+# Position of a row inside its vessel-day, fixed by the pass that computes the increments so
+# that later passes order copies of a row exactly as that pass did.
+POSITION = "_position"
 
 
 def with_validity(df: DataFrame, p: AnnotatedProfile = DEFAULT) -> DataFrame:
@@ -88,7 +92,7 @@ def with_increments(rows: DataFrame, p: AnnotatedProfile = DEFAULT,
     valid fix, on the first fix and when the leg exceeds ``max_leg_nm``.
     ``engine_us`` / ``idle_us``: microseconds from the row directly before, when both rows
     are on (and idling) and ``0 < dt <= max_interval_s``; otherwise 0.
-    Needs ``row_metrics``; adds the chunk column ``log_date``.
+    Needs ``row_metrics``; adds the chunk column ``log_date`` and the in-day position.
     """
     order = list(order)
     rows = with_chunk(rows)
@@ -101,6 +105,7 @@ def with_increments(rows: DataFrame, p: AnnotatedProfile = DEFAULT,
     })
     rows = rows.join(carried, [*KEY, CHUNK], "left")
     rows = (rows
+            .withColumn(POSITION, F.row_number().over(chunk_window(KEY, order)))
             .withColumn("_prev", previous_value(prev_row, "_carried_row", KEY, order))
             .withColumn("_pfix", previous_value(fix, "_carried_fix", KEY, order,
                                                 cond=F.col("valid_gps")))
@@ -122,9 +127,13 @@ def with_increments(rows: DataFrame, p: AnnotatedProfile = DEFAULT,
     return rows.drop("_carried_row", "_carried_fix", "_prev", "_pfix", "_plat", "_plon", "_leg")
 
 
-def with_meters(incr: DataFrame, order: Sequence[str] = ORDER) -> DataFrame:
-    """Add the running odometer and hour meters over each vessel's whole history."""
-    df = running_sums(incr, KEY, list(order), {
+def with_meters(incr: DataFrame) -> DataFrame:
+    """Add the running odometer and hour meters over each vessel's whole history.
+
+    Runs in the order ``with_increments`` fixed, so repeated rows get their increments in
+    the same order they were computed.
+    """
+    df = running_sums(incr, KEY, [POSITION], {
         "cumulative_distance_nm": "distance_nm",
         "_engine_us_total": "engine_us",
         "_idle_us_total": "idle_us",
@@ -148,7 +157,7 @@ EXPORT_COLUMNS = (
 def annotate(telemetry: DataFrame, p: AnnotatedProfile = DEFAULT,
              order: Sequence[str] = ORDER) -> DataFrame:
     """The full annotated table: row metrics, legs, odometer and hour meters."""
-    return with_meters(with_increments(row_metrics(telemetry, p), p, order), order)
+    return with_meters(with_increments(row_metrics(telemetry, p), p, order))
 
 
 def quality_counts(rows: DataFrame, p: AnnotatedProfile = DEFAULT) -> DataFrame:

@@ -51,6 +51,7 @@ FROM (
 
 _PREVIOUS = f"""
 SELECT *,
+  row_number() OVER w AS pos,
   lag(ts) OVER w AS prev_ts,
   lag(engine_on) OVER w AS prev_on,
   lag(engine_idling) OVER w AS prev_idle,
@@ -85,7 +86,7 @@ SELECT *,
   sum(idle_us) OVER w / 1e6::DOUBLE AS engine_idling_seconds,
   sum(idle_us) OVER w / 1e6::DOUBLE / 3600.0::DOUBLE AS engine_idling_hours
 FROM ({INCREMENTS}) a
-WINDOW w AS (PARTITION BY vessel_id ORDER BY ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+WINDOW w AS (PARTITION BY vessel_id ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
 
 FLAG_VALIDITY_SQL = f"""
