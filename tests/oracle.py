@@ -22,7 +22,7 @@ def duckdb_frame(tables_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -33,7 +33,10 @@ def _norm(v):
     if isinstance(v, datetime.date):
         return datetime.datetime.combine(v, datetime.time())
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        return tuple(v.tolist())
+        v = v.tolist()
+        if not isinstance(v, list):
+            return _norm(v)
+        return tuple(v)
     if isinstance(v, list):
         return tuple(v)
     return v

@@ -32,13 +32,15 @@ BROADCAST_MAP_ROWS = 100_000
 def read_messages(messages: DataFrame) -> DataFrame:
     """One row per ``(vessel_id, seq)``, keeping the earliest ``received_at``.
 
-    Repeated deliveries carry the same message, so the other columns are taken from any
-    delivery. A partial aggregate removes most copies before the shuffle.
+    Repeated deliveries carry the same message; each column is taken from the earliest
+    delivery that has it, so a delivery with a lost field does not blank the message. A
+    partial aggregate removes most copies before the shuffle.
     """
     cols = ["ts", "kind", "sender_id", "service_name", "path", "payload"]
     return (messages.groupBy("vessel_id", "seq")
             .agg(F.min("received_at").alias("received_at"),
-                 *[F.first(c).alias(c) for c in cols])
+                 *[F.min_by(c, F.when(F.col(c).isNotNull(), F.col("received_at"))).alias(c)
+                   for c in cols])
             .select("vessel_id", "seq", "ts", "received_at", "kind", "sender_id", "service_name",
                     "path", "payload"))
 

@@ -149,3 +149,17 @@ def export_processed(spark: SparkSession, tables_dir: str,
                      p: AnnotatedProfile = A.DEFAULT) -> DataFrame:
     """The annotated table as the export writes it (see ``wakelog.sources.sinks``)."""
     return export_frame(spark, tables_dir, p)
+
+
+def fleet_summary(spark: SparkSession, tables_dir: str,
+                  p: AnnotatedProfile = A.DEFAULT) -> DataFrame:
+    """Registry details of every vessel with its annotated distance, hours and points."""
+    from wakelog.operators.fleet import fleet_summary as build
+    return build(read_table(spark, tables_dir, "vessels"), summary_stats(spark, tables_dir, p))
+
+
+def port_summary(spark: SparkSession, tables_dir: str,
+                 p: AnnotatedProfile = A.DEFAULT) -> DataFrame:
+    """Fleet totals per home port."""
+    from wakelog.operators.fleet import port_summary as build
+    return build(fleet_summary(spark, tables_dir, p))

@@ -197,3 +197,17 @@ SELECT vessel_id, CAST(ts AS DATE) AS log_date, count(*) AS rows,
   avg(CASE WHEN engine_watts > 0 THEN engine_watts END) AS avg_engine_power
 FROM ({INCREMENTS}) q GROUP BY vessel_id, CAST(ts AS DATE)
 """
+
+FLEET_SUMMARY_SQL = f"""
+SELECT v.vessel_id, regexp_replace(v.vessel_name, '^\\s+|\\s+$', '', 'g') AS vessel_name, v.home_port,
+  v.system_voltage, coalesce(s.total_distance_nm, 0.0) AS total_distance_nm,
+  coalesce(s.total_engine_hours, 0.0) AS total_engine_hours,
+  coalesce(s.total_idling_hours, 0.0) AS total_idling_hours, coalesce(s.data_points, 0) AS data_points
+FROM vessels v LEFT JOIN ({SUMMARY_STATS_SQL}) s USING (vessel_id)
+"""
+
+PORT_SUMMARY_SQL = f"""
+SELECT home_port, count(*) AS vessels, count_if(data_points > 0) AS active_vessels,
+  sum(total_distance_nm) AS total_distance_nm, sum(total_engine_hours) AS total_engine_hours
+FROM ({FLEET_SUMMARY_SQL}) f GROUP BY home_port
+"""
