@@ -43,6 +43,11 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     every executor sees it; it is never a machine-local temporary folder.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; a fresh local folder is
+        # the shared folder of that one machine.
+        import tempfile
+        base = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="wakelog-checkpoint-"))
     if not base:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     base = base.rstrip("/")
