@@ -45,41 +45,38 @@ def read_messages(messages: DataFrame) -> DataFrame:
                     "path", "payload"))
 
 
-def _entry_columns(entry: Column) -> list[Column]:
-    value = F.variant_get(entry, "$.Value", "variant")
-    vtype = F.schema_of_variant(value)
-    numeric = F.coalesce(vtype.rlike(NUMERIC_VARIANT), F.lit(False))
-    return [
-        value.alias("_raw"),
-        F.when(numeric, F.try_variant_get(value, "$", "double")).alias("value"),
-        F.when(vtype == "STRING", F.try_variant_get(value, "$", "string")).alias("value_text"),
-        F.coalesce(F.to_json(value) == "[]", F.lit(False)).alias("invalid"),
-        F.coalesce(F.try_variant_get(entry, "$.Text", "string"), F.to_json(value)).alias("text"),
-    ]
-
-
 def decode_entries(msgs: DataFrame, kinds=("change", "batch", "connect")) -> DataFrame:
     """One row per payload entry of change, batch and connect messages.
 
     A change's payload is one entry for its ``path``; a batch's or connect's payload has one
     entry per member. Unparseable payloads, non-objects and entries without ``Value`` give
-    nothing. Keeps the message columns ``ts``, ``sender_id`` and ``service_name``.
+    nothing. Keeps the message columns ``ts``, ``sender_id`` and ``service_name``. Each
+    payload is parsed once; the entries of every kind come out of a single explode.
     """
-    m = (msgs.where(F.col("kind").isin(*kinds))
-         .select("vessel_id", "seq", "ts", "kind", "sender_id", "service_name", "path",
-                 F.try_parse_json("payload").alias("_v")))
-    is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
-    single = (m.where((F.col("kind") == "change") & is_object)
+    parsed = (msgs.where(F.col("kind").isin(*kinds))
               .select("vessel_id", "seq", "ts", "kind", "sender_id", "service_name", "path",
-                      F.col("_v").alias("_entry")))
-    many = (m.where((F.col("kind") != "change") & is_object)
-            .select("vessel_id", "seq", "ts", "kind", "sender_id", "service_name",
-                    F.explode(F.try_variant_get("_v", "$", "map<string,variant>")).alias("path", "_entry")))
-    entries = single.unionByName(many)
-    return (entries.select("vessel_id", "seq", "ts", "kind", "sender_id", "service_name", "path",
-                           *_entry_columns(F.col("_entry")))
-            .where(F.col("_raw").isNotNull())
-            .drop("_raw"))
+                      F.try_parse_json("payload").alias("_v")))
+    as_map = F.try_variant_get("_v", "$", "map<string,variant>")
+    members = F.map_entries(F.col("_members"))
+    single = F.array(F.struct(F.col("path").alias("key"), F.col("_v").alias("value")))
+    entries = (parsed.withColumn("_members", as_map)
+               .where(F.col("_members").isNotNull())
+               .select("vessel_id", "seq", "ts", "kind", "sender_id", "service_name",
+                       F.explode(F.when(F.col("kind") == "change", single).otherwise(members)).alias("_e"))
+               .select("vessel_id", "seq", "ts", "kind", "sender_id", "service_name",
+                       F.col("_e.key").alias("path"),
+                       F.variant_get(F.col("_e.value"), "$.Value", "variant").alias("_val"),
+                       F.try_variant_get(F.col("_e.value"), "$.Text", "string").alias("_text"))
+               .where(F.col("_val").isNotNull())
+               .withColumn("_type", F.schema_of_variant("_val"))
+               .withColumn("_json", F.to_json("_val")))
+    numeric = F.coalesce(F.col("_type").rlike(NUMERIC_VARIANT), F.lit(False))
+    return entries.select(
+        "vessel_id", "seq", "ts", "kind", "sender_id", "service_name", "path",
+        F.when(numeric, F.try_variant_get("_val", "$", "double")).alias("value"),
+        F.when(F.col("_type") == "STRING", F.try_variant_get("_val", "$", "string")).alias("value_text"),
+        (F.col("_json") == "[]").alias("invalid"),
+        F.coalesce(F.col("_text"), F.col("_json")).alias("text"))
 
 
 def flatten(msgs: DataFrame) -> DataFrame:
