@@ -38,9 +38,9 @@ def with_geodesic_nm(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
     """Add ``out``: the ellipsoidal distance in nautical miles between two positions.
 
     The result is null when any coordinate is null and 0 for identical points. Each
-    iteration is two projections: the sine and cosine of the arc, then the next lambda with
-    the shared terms left to subexpression elimination. Helper columns are prefixed ``_g``
-    and dropped before returning.
+    iteration is one projection computing the next lambda, with the terms it repeats left
+    to subexpression elimination. Helper columns are prefixed ``_g`` and dropped before
+    returning.
     """
     f = WGS84_F
     c = F.col
@@ -61,8 +61,14 @@ def with_geodesic_nm(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
                    ).alias(f"_gsinS{i}"),
             (c("_gsU1") * c("_gsU2") + c("_gcU1") * c("_gcU2") * F.cos(lam)).alias(f"_gcosS{i}"))
 
-    def parts(i: int):
-        sin_s, cos_s = c(f"_gsinS{i}"), c(f"_gcosS{i}")
+    def parts(i: int, inline: bool = False):
+        if inline:
+            lam = c(f"_glam{i}")
+            sin_s = F.sqrt(F.pow(c("_gcU2") * F.sin(lam), 2)
+                           + F.pow(c("_gcU1") * c("_gsU2") - c("_gsU1") * c("_gcU2") * F.cos(lam), 2))
+            cos_s = c("_gsU1") * c("_gsU2") + c("_gcU1") * c("_gcU2") * F.cos(lam)
+        else:
+            sin_s, cos_s = c(f"_gsinS{i}"), c(f"_gcosS{i}")
         sig = F.atan2(sin_s, cos_s)
         sin_a = F.when(sin_s == 0, F.lit(0.0)).otherwise(
             c("_gcU1") * c("_gcU2") * F.sin(c(f"_glam{i}")) / sin_s)
@@ -72,8 +78,7 @@ def with_geodesic_nm(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
         return sin_s, cos_s, sig, sin_a, cos2a, cos2sm
 
     for i in range(iterations):
-        d = arc(d, i)
-        sin_s, cos_s, sig, sin_a, cos2a, cos2sm = parts(i)
+        sin_s, cos_s, sig, sin_a, cos2a, cos2sm = parts(i, inline=True)
         cc = F.lit(f / 16) * cos2a * (F.lit(4.0) + F.lit(f) * (F.lit(4.0) - F.lit(3.0) * cos2a))
         lam_next = c("_gL") + (F.lit(1.0) - cc) * F.lit(f) * sin_a * (
             sig + cc * sin_s * (cos2sm + cc * cos_s * (F.lit(-1.0) + F.lit(2.0) * cos2sm * cos2sm)))
