@@ -49,3 +49,24 @@ def test_daily_sums_equal_summary(spark, sf001):
         assert abs(r["d"] - r["total_distance_nm"]) < 1e-9
         assert abs(r["h"] - r["total_engine_hours"]) < 1e-9
         assert r["n"] == r["data_points"]
+
+
+def test_export_csv_round_trip(spark, sf0001, scratch):
+    out = f"{scratch}/export"
+    J.export_to_csv(spark, sf0001, out)
+    text = spark.read.text(out)
+    headers = text.where(F.col("value").startswith("vessel_id,timestamp,soc,")).count()
+    files = text.select(F.input_file_name()).distinct().count()
+    assert headers == files
+    back = spark.read.option("header", True).option("inferSchema", False).csv(out)
+    assert back.count() == spark.read.parquet(f"{sf0001}/telemetry.parquet").count()
+    assert back.where(F.col("engine_efficiency").isNull()).count() > 0
+    assert back.where(F.col("engine_efficiency") == "").count() == 0
+    per_file = {}
+    for r in back.select(F.input_file_name().alias("f"), "vessel_id", "timestamp").collect():
+        per_file.setdefault(r["f"], []).append((r["vessel_id"], r["timestamp"]))
+    last = {}
+    for name in sorted(per_file):
+        for vessel, ts in per_file[name]:
+            assert last.get(vessel, "") <= ts
+            last[vessel] = ts

@@ -58,3 +58,16 @@ def test_summary_report_sections(spark, sf001):
     for r in rows:
         assert "Engine Operation Breakdown:" in r["report"]
         assert str(r["vessel_id"]) in r["report"]
+
+
+def test_ingest_twice_replaces_rows(spark, sf001, scratch):
+    from wakelog.sources.tables import read_table
+    lines = read_table(spark, sf001, "log_lines")
+    table, quarantine = f"{scratch}/table", f"{scratch}/quarantine"
+    first = J.ingest_into(spark, lines, table, quarantine, f"{scratch}/stage1").count()
+    J.ingest_into(spark, lines, table, quarantine, f"{scratch}/stage2")
+    stored = spark.read.parquet(table)
+    assert stored.count() == first == J.ingest_logs(spark, sf001).count()
+    assert stored.select("vessel_id", "source_file", "line_no").distinct().count() == first
+    rejected = spark.read.parquet(f"{quarantine}/rejected_files")
+    assert rejected.count() == 2 * J.admit_files(spark, sf001).where("NOT admitted").count()

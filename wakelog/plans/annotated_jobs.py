@@ -163,3 +163,11 @@ def port_summary(spark: SparkSession, tables_dir: str,
     """Fleet totals per home port."""
     from wakelog.operators.fleet import port_summary as build
     return build(fleet_summary(spark, tables_dir, p))
+
+
+def export_to_csv(spark: SparkSession, tables_dir: str, out_dir: str,
+                  p: AnnotatedProfile = A.DEFAULT) -> None:
+    """Overwrite ``out_dir`` with the annotated export as CSV with a header, each vessel's
+    rows in (ts, seq) order and missing values as empty fields."""
+    from wakelog.sources.sinks import write_export
+    write_export(A.with_meters(_increments(spark, tables_dir, p)), out_dir, order=("_position",))

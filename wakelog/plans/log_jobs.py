@@ -157,3 +157,46 @@ def first_files(spark: SparkSession, tables_dir: str, p: ProfilerConfig = P.DEFA
     tel = read_telemetry(spark, tables_dir)
     chosen = P.first_files(tel.select(*P.FILE_KEY), p)
     return P.current_profile(tel.join(chosen, list(P.FILE_KEY), "left_semi"), p)
+
+
+INGEST_COLUMNS = ("vessel_id", "source_file", "line_no", "ts", "soc", "voltage", "current",
+                  "gps_lat", "gps_lon", "gps_speed")
+
+
+def ingest_into(spark: SparkSession, lines: DataFrame, table_path: str, quarantine_path: str,
+                staging_path: str) -> DataFrame:
+    """Load log lines into a typed table partitioned by vessel and day.
+
+    Rejected files (with reasons) and lines whose timestamp cannot be read (with a count
+    per file) are appended to quarantine tables. Loading a file again replaces its earlier
+    rows: every day partition that holds new rows or earlier rows of the loaded files is
+    rebuilt from its kept rows plus the new ones, staged under ``staging_path`` (a fresh
+    folder) and swapped in with a dynamic partition overwrite. Returns the rows loaded.
+    """
+    admission = L.admission(lines)
+    admission.where(~F.col("admitted")).write.mode("append").parquet(f"{quarantine_path}/rejected_files")
+    unreadable = L.timestamps(L.admitted_lines(lines, admission)).where(~F.col("ts_ok"))
+    unreadable.select(*L.FILE_KEY, "line_no").write.mode("append").parquet(f"{quarantine_path}/unreadable_lines")
+    (unreadable.groupBy(*L.FILE_KEY).agg(F.count(F.lit(1)).alias("unreadable_lines"))
+     .write.mode("append").parquet(f"{quarantine_path}/unreadable_counts"))
+    new = (L.typed_rows(lines).select(*INGEST_COLUMNS)
+           .withColumn("log_date", F.to_date("ts")))
+    from wakelog.streaming.store import has_rows
+    if has_rows(spark, table_path):
+        existing = spark.read.parquet(table_path)
+        loaded_files = new.select(*L.FILE_KEY).distinct()
+        touched = (new.select("vessel_id", "log_date")
+                   .unionByName(existing.join(loaded_files, list(L.FILE_KEY), "left_semi")
+                                .select("vessel_id", "log_date"))
+                   .distinct())
+        kept = (existing.join(touched, ["vessel_id", "log_date"], "left_semi")
+                .join(loaded_files, list(L.FILE_KEY), "left_anti"))
+        merged = kept.select(*INGEST_COLUMNS, "log_date").unionByName(new)
+    else:
+        merged = new
+    merged.write.mode("overwrite").parquet(staging_path)
+    staged = spark.read.parquet(staging_path)
+    (staged.repartition("vessel_id", "log_date").write
+     .option("partitionOverwriteMode", "dynamic").mode("overwrite")
+     .partitionBy("vessel_id", "log_date").parquet(table_path))
+    return new
