@@ -2,7 +2,7 @@
 
 Every threshold the analyses use lives here as a field of a frozen dataclass, so a
 caller can run a variant (for instance a 12 V fleet with a lower voltage floor)
-without touching operator code. Defaults are the values the boat software ships with.
+without touching operator code. Defaults are the standard settings.
 """
 
 from __future__ import annotations

@@ -1,8 +1,8 @@
 """Recorded device-bus traffic to resolved sensor signals.
 
 Bus messages are a log of device connections (with an initial scan of their values),
-disconnections, and value changes sent singly or in batches. The monitor logic of the
-boat software becomes a chain of table operators:
+disconnections, and value changes sent singly or in batches. Following that traffic is a
+chain of table operators:
 
 * ``read_messages``: one row per message despite repeated deliveries.
 * ``decode_entries`` / ``flatten``: dynamic JSON payloads to typed rows, one per path.
