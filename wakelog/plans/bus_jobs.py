@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wakelog.config import SENSOR_CODES, CaptureConfig
 from wakelog.operators import bus as B
 from wakelog.operators import capture as C
+from wakelog.session import materialize
 from wakelog.sources.tables import read_table
 
 # The GPS speed path of the fleet's GPS receiver, used by the path watch and the as-of probe.
@@ -146,7 +147,7 @@ def snapshots(msgs: DataFrame, sensor_map: DataFrame, cfg: CaptureConfig = B.DEF
 
 def heartbeat_fill(spark: SparkSession, tables_dir: str, cfg: CaptureConfig = B.DEFAULT) -> DataFrame:
     """Snapshot rows plus heartbeat repeats every maximum interval."""
-    return snapshots(_msgs(spark, tables_dir), _map(spark, tables_dir), cfg)
+    return snapshots(materialize(_msgs(spark, tables_dir), "messages"), _map(spark, tables_dir), cfg)
 
 
 CAPTURE_COLUMNS = ("vessel_id", "log_date", "ts", *SENSOR_CODES, "heartbeat")
@@ -160,7 +161,8 @@ def capture_logs(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     appended to per-vessel, per-day CSV logs there.
     """
     cfg = cfg or CaptureConfig()
-    rows = (snapshots(_msgs(spark, tables_dir), _map(spark, tables_dir), cfg)
+    msgs = materialize(_msgs(spark, tables_dir), "messages")
+    rows = (snapshots(msgs, _map(spark, tables_dir), cfg)
             .withColumn("log_date", F.to_date("ts")).select(*CAPTURE_COLUMNS))
     if out_dir is not None:
         from wakelog.sources import sinks

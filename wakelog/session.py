@@ -63,3 +63,17 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def materialize(df, name: str = "materialized"):
+    """Cut ``df``'s lineage with a reliable checkpoint in the shared checkpoint folder.
+
+    Used where one expensive intermediate (deduplicated bus traffic) feeds several
+    branches that would otherwise each recompute it. A lost executor costs a re-read of
+    the checkpoint, not a recomputation.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        base = shared_dir(spark, name)
+        spark.sparkContext.setCheckpointDir(base)
+    return df.checkpoint(eager=True)
