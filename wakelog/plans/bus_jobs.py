@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from wakelog.config import SENSOR_CODES, CaptureConfig
 from wakelog.operators import bus as B
 from wakelog.operators import capture as C
-from wakelog.session import materialize
+from wakelog.session import materialize, shared_dir
+from wakelog.sources import sinks
 from wakelog.sources.tables import read_table
 
 # The GPS speed path of the fleet's GPS receiver, used by the path watch and the as-of probe.
@@ -157,14 +158,14 @@ def capture_logs(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
                  cfg: CaptureConfig | None = None) -> DataFrame:
     """The capture job: recorded bus traffic to snapshot rows, written as daily CSV logs.
 
-    Interval settings are validated when ``cfg`` is built. With ``out_dir`` the rows are
-    appended to per-vessel, per-day CSV logs there.
+    Interval settings are validated when ``cfg`` is built. The rows are appended to
+    per-vessel, per-day CSV logs under ``out_dir`` (default: a fresh folder under the
+    shared checkpoint folder).
     """
     cfg = cfg or CaptureConfig()
+    out_dir = out_dir or shared_dir(spark, "capture_logs")
     msgs = materialize(_msgs(spark, tables_dir), "messages")
     rows = (snapshots(msgs, _map(spark, tables_dir), cfg)
             .withColumn("log_date", F.to_date("ts")).select(*CAPTURE_COLUMNS))
-    if out_dir is not None:
-        from wakelog.sources import sinks
-        sinks.write_daily_logs(rows.drop("heartbeat", "log_date"), out_dir)
+    sinks.write_daily_logs(rows.drop("heartbeat", "log_date"), out_dir)
     return rows

@@ -15,8 +15,12 @@ from wakelog.config import AnnotatedProfile, MotoringProfile, ProfilerConfig
 from wakelog.operators import annotated as A
 from wakelog.operators import motoring as M
 from wakelog.operators import profiler as P
+from wakelog.plans import report
+from wakelog.session import shared_dir
 from wakelog.sources import logfiles as L
+from wakelog.sources import sinks
 from wakelog.sources.tables import read_table, read_telemetry
+from wakelog.streaming.store import has_rows
 
 LOG_ORDER = ("ts", "source_file", "line_no")
 
@@ -80,28 +84,28 @@ def annotated_run(spark: SparkSession, tables_dir: str, out_dir: str | None = No
                   p: AnnotatedProfile = A.DEFAULT) -> DataFrame:
     """The annotated analysis from raw log files to one summary row per vessel.
 
-    With ``out_dir``, also writes the rejected files (with reasons), the per-file count of
-    unreadable timestamps, the annotated export, the efficiency curve with range, and the
-    quality counts.
+    Also writes, under ``out_dir`` (default: a fresh folder under the shared checkpoint
+    folder), the rejected files with reasons, the vessels without usable files, the
+    per-file count of unreadable timestamps, the annotated export, the efficiency curve
+    with range, and the quality counts.
     """
+    out_dir = out_dir or shared_dir(spark, "annotated_run")
     lines = _lines(spark, tables_dir)
     rows = annotated_rows(lines, p)
-    if out_dir is not None:
-        from wakelog.sources import sinks
-        admission = L.admission(lines)
-        require_usable_files(admission)
-        admission.where(~F.col("admitted")).write.mode("overwrite").parquet(f"{out_dir}/rejected_files")
-        vessels_without_usable_files(admission).write.mode("overwrite").parquet(
-            f"{out_dir}/vessels_without_usable_files")
-        (L.timestamps(L.admitted_lines(lines, admission)).where(~F.col("ts_ok"))
-         .groupBy("vessel_id", "source_file").agg(F.count(F.lit(1)).alias("unreadable_timestamps"))
-         .write.mode("overwrite").parquet(f"{out_dir}/unreadable_timestamps"))
-        sinks.write_export(A.with_meters(rows), f"{out_dir}/export", order=("_position",))
-        curve = A.efficiency_curve(rows, p)
-        (curve.join(A.theoretical_range(curve, p).select("vessel_id", "speed_bin", "bin_center", "range_nm"),
-                    ["vessel_id", "speed_bin"])
-         .write.mode("overwrite").parquet(f"{out_dir}/efficiency_curve"))
-        A.quality_counts(rows, p).write.mode("overwrite").parquet(f"{out_dir}/quality_counts")
+    admission = L.admission(lines)
+    require_usable_files(admission)
+    admission.where(~F.col("admitted")).write.mode("overwrite").parquet(f"{out_dir}/rejected_files")
+    vessels_without_usable_files(admission).write.mode("overwrite").parquet(
+        f"{out_dir}/vessels_without_usable_files")
+    (L.timestamps(L.admitted_lines(lines, admission)).where(~F.col("ts_ok"))
+     .groupBy("vessel_id", "source_file").agg(F.count(F.lit(1)).alias("unreadable_timestamps"))
+     .write.mode("overwrite").parquet(f"{out_dir}/unreadable_timestamps"))
+    sinks.write_export(A.with_meters(rows), f"{out_dir}/export", order=("_position",))
+    curve = A.efficiency_curve(rows, p)
+    (curve.join(A.theoretical_range(curve, p).select("vessel_id", "speed_bin", "bin_center", "range_nm"),
+                ["vessel_id", "speed_bin"])
+     .write.mode("overwrite").parquet(f"{out_dir}/efficiency_curve"))
+    A.quality_counts(rows, p).write.mode("overwrite").parquet(f"{out_dir}/quality_counts")
     return A.summary_stats(rows)
 
 
@@ -114,16 +118,16 @@ def motoring_run(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
                  p: MotoringProfile = M.DEFAULT) -> DataFrame:
     """The motoring analysis from raw log files to one row of report figures per vessel.
 
-    With ``out_dir``, also writes the cleaning funnel and one text report per vessel.
+    Also writes, under ``out_dir`` (default: a fresh folder under the shared checkpoint
+    folder), the cleaning funnel and one text report per vessel.
     """
+    out_dir = out_dir or shared_dir(spark, "motoring_run")
     lines = _lines(spark, tables_dir)
     rows = motoring_rows_from_logs(lines, p)
     figures = M.report_figures(rows, p)
-    if out_dir is not None:
-        from wakelog.plans import report
-        M.cleaning_funnel(L.typed_rows(lines, require_admitted=False), p) \
-            .write.mode("overwrite").parquet(f"{out_dir}/cleaning_funnel")
-        report.write_reports(report.reports(rows, p), f"{out_dir}/reports")
+    M.cleaning_funnel(L.typed_rows(lines, require_admitted=False), p) \
+        .write.mode("overwrite").parquet(f"{out_dir}/cleaning_funnel")
+    report.write_reports(report.reports(rows, p), f"{out_dir}/reports")
     return figures.select(*M.MOTORING_RUN_COLUMNS)
 
 
@@ -181,7 +185,6 @@ def ingest_into(spark: SparkSession, lines: DataFrame, table_path: str, quaranti
      .write.mode("append").parquet(f"{quarantine_path}/unreadable_counts"))
     new = (L.typed_rows(lines).select(*INGEST_COLUMNS)
            .withColumn("log_date", F.to_date("ts")))
-    from wakelog.streaming.store import has_rows
     if has_rows(spark, table_path):
         existing = spark.read.parquet(table_path)
         loaded_files = new.select(*L.FILE_KEY).distinct()
