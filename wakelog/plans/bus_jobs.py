@@ -165,7 +165,8 @@ def capture_logs(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     cfg = cfg or CaptureConfig()
     out_dir = out_dir or shared_dir(spark, "capture_logs")
     msgs = materialize(_msgs(spark, tables_dir), "messages")
-    rows = (snapshots(msgs, _map(spark, tables_dir), cfg)
-            .withColumn("log_date", F.to_date("ts")).select(*CAPTURE_COLUMNS))
+    # The rows are both written and returned; compute them once.
+    rows = materialize(snapshots(msgs, _map(spark, tables_dir), cfg)
+                       .withColumn("log_date", F.to_date("ts")).select(*CAPTURE_COLUMNS), "capture_rows")
     sinks.write_daily_logs(rows.drop("heartbeat", "log_date"), out_dir)
     return rows

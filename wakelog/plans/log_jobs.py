@@ -16,7 +16,7 @@ from wakelog.operators import annotated as A
 from wakelog.operators import motoring as M
 from wakelog.operators import profiler as P
 from wakelog.plans import report
-from wakelog.session import shared_dir
+from wakelog.session import materialize, shared_dir
 from wakelog.sources import logfiles as L
 from wakelog.sources import sinks
 from wakelog.sources.tables import read_table, read_telemetry
@@ -91,7 +91,8 @@ def annotated_run(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """
     out_dir = out_dir or shared_dir(spark, "annotated_run")
     lines = _lines(spark, tables_dir)
-    rows = annotated_rows(lines, p)
+    # The annotated rows feed four outputs; compute them once.
+    rows = materialize(annotated_rows(lines, p), "annotated_rows")
     admission = L.admission(lines)
     require_usable_files(admission)
     admission.where(~F.col("admitted")).write.mode("overwrite").parquet(f"{out_dir}/rejected_files")
@@ -123,7 +124,8 @@ def motoring_run(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     """
     out_dir = out_dir or shared_dir(spark, "motoring_run")
     lines = _lines(spark, tables_dir)
-    rows = motoring_rows_from_logs(lines, p)
+    # The motoring rows feed the figures and the reports; compute them once.
+    rows = materialize(motoring_rows_from_logs(lines, p), "motoring_rows")
     figures = M.report_figures(rows, p)
     M.cleaning_funnel(L.typed_rows(lines, require_admitted=False), p) \
         .write.mode("overwrite").parquet(f"{out_dir}/cleaning_funnel")
