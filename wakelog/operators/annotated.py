@@ -27,6 +27,11 @@ DEFAULT = AnnotatedProfile()
 ORDER = ("ts", "seq")
 KEY = ("vessel_id",)
 US_PER_S = 1_000_000
+# Vincenty iterations for track legs. Legs over max_leg_nm count as 0, and on a leg of
+# 0.1 nm the longitude fixpoint starts within about 1e-7 rad and gains a factor of about
+# the flattening (1/298) per iteration: three leave micrometres, and longer legs are still
+# far beyond the cap.
+SHORT_LEG_ITERATIONS = 3
 # Position of a row inside its vessel-day, fixed by the pass that computes the increments so
 # that later passes order copies of a row exactly as that pass did.
 POSITION = "_position"
@@ -111,7 +116,8 @@ def with_increments(rows: DataFrame, p: AnnotatedProfile = DEFAULT,
                                                 cond=F.col("valid_gps")))
             .withColumn("_plat", F.col("_pfix.lat"))
             .withColumn("_plon", F.col("_pfix.lon")))
-    rows = with_geodesic_nm(rows, "_plat", "_plon", "gps_lat", "gps_lon", "_leg")
+    rows = with_geodesic_nm(rows, "_plat", "_plon", "gps_lat", "gps_lon", "_leg",
+                            iterations=SHORT_LEG_ITERATIONS)
     dt_us = F.timestamp_diff("MICROSECOND", F.col("_prev.ts"), F.col("ts"))
     in_gap = (dt_us > 0) & (dt_us <= int(p.max_interval_s * US_PER_S))
     both_on = F.col("engine_on") & F.coalesce(F.col("_prev.on"), F.lit(False))

@@ -74,7 +74,7 @@ SELECT *,
        AND dt_us > 0 AND dt_us <= 61000000 THEN dt_us ELSE 0 END AS idle_us
 FROM (
   SELECT *, epoch_us(ts) - epoch_us(prev_ts) AS dt_us
-  FROM ({vincenty_sql(_PREVIOUS, "prev_lat", "prev_lon", "gps_lat", "gps_lon", "leg")}) g) i
+  FROM ({vincenty_sql(_PREVIOUS, "prev_lat", "prev_lon", "gps_lat", "gps_lon", "leg", iterations=3)}) g) i
 """
 
 # The full annotated table with running totals.
