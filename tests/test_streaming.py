@@ -61,3 +61,36 @@ def test_stream_engine_hours_equal_batch(spark, sf001, scratch):
     for r in want.itertuples():
         assert got[r.vessel_id]["engine_seconds"] == pytest.approx(r.e, abs=1e-6)
         assert got[r.vessel_id]["engine_idling_seconds"] == pytest.approx(r.i, abs=1e-6)
+
+
+def test_engine_hours_survive_a_failed_batch(spark, sf0001, scratch, monkeypatch):
+    from wakelog.streaming import store
+
+    files = _split_files(spark, sf0001, scratch, 4)
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    for i, f in enumerate(files):
+        os.link(f, f"{src}/part-{i:03d}.parquet")
+    out = f"{scratch}/out"
+    real_write = store.write_batch
+    failed = []
+
+    def failing_write(df, path, batch_id):
+        # Dies once, after batch 1 has landed its rows but before its day totals exist.
+        if path.endswith("/days") and batch_id == 1 and not failed:
+            failed.append(batch_id)
+            raise RuntimeError("simulated executor loss")
+        real_write(df, path, batch_id)
+
+    monkeypatch.setattr(store, "write_batch", failing_write)
+    with pytest.raises(Exception):
+        T.engine_hours_query(T.telemetry_stream(spark, src, max_files_per_trigger=1), out).awaitTermination()
+    assert failed == [1]
+    T.engine_hours_query(T.telemetry_stream(spark, src, max_files_per_trigger=1), out).awaitTermination()
+    got = _as_dict(T.read_engine_hours(spark, out).collect(), "vessel_id")
+    want = duckdb_frame(sf0001, f"""
+        SELECT vessel_id, max(engine_seconds) AS e, max(engine_idling_seconds) AS i
+        FROM ({AS.ANNOTATED}) a GROUP BY vessel_id""")
+    for r in want.itertuples():
+        assert got[r.vessel_id]["engine_seconds"] == pytest.approx(r.e, abs=1e-6)
+        assert got[r.vessel_id]["engine_idling_seconds"] == pytest.approx(r.i, abs=1e-6)
