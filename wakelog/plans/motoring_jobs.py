@@ -7,7 +7,6 @@ DataFrame. See ``wakelog.operators.motoring`` for the rules.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wakelog.config import MotoringProfile
 from wakelog.operators import motoring as M
