@@ -56,9 +56,20 @@ def first_files(file_keys: DataFrame, p: ProfilerConfig = DEFAULT) -> DataFrame:
             .drop("_rank"))
 
 
-def profile_with_totals(rows: DataFrame, p: ProfilerConfig = DEFAULT) -> DataFrame:
-    """File profiles plus one total row per vessel (file null), engine_pct on every row."""
+def profile_with_totals(rows: DataFrame, p: ProfilerConfig = DEFAULT,
+                        file_keys: DataFrame | None = None) -> DataFrame:
+    """File profiles plus one total row per vessel (file null), engine_pct on every row.
+
+    With ``file_keys``, every listed file gets a row, files without data rows included
+    (0 rows, statistics null).
+    """
     files = current_profile(rows, p)
+    if file_keys is not None:
+        files = (file_keys.select(*FILE_KEY).join(files, list(FILE_KEY), "left")
+                 .select(*FILE_KEY,
+                         *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c)
+                           if c in ("rows", "negative_rows", "engine_rows") else F.col(c)
+                           for c in files.columns if c not in FILE_KEY]))
     files = files.withColumn("engine_pct", F.try_divide(F.col("engine_rows") * 100.0, F.col("rows")))
     totals = (files.groupBy("vessel_id")
               .agg(F.sum("rows").alias("rows"), F.sum("engine_rows").alias("engine_rows"))

@@ -145,7 +145,7 @@ def profiler_run(spark: SparkSession, tables_dir: str,
                     .select(*L.FILE_KEY))
     chosen = P.first_files(with_current, p)
     rows = L.scan(lines.join(chosen, list(L.FILE_KEY), "left_semi")).select(*L.FILE_KEY, "current")
-    return P.profile_with_totals(rows, p)
+    return P.profile_with_totals(rows, p, file_keys=chosen)
 
 
 def current_profile(spark: SparkSession, tables_dir: str, p: ProfilerConfig = P.DEFAULT) -> DataFrame:

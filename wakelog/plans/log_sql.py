@@ -136,9 +136,13 @@ WITH f AS (SELECT vessel_id, source_file,
            FROM ({HEADERS}) h WHERE list_contains(header, 'current')),
 s AS (SELECT vessel_id, source_file, {_number('current')} AS "current"
       FROM ({CELLS}) c SEMI JOIN (SELECT * FROM f WHERE r <= 5) f2 USING (vessel_id, source_file)),
-p AS (SELECT vessel_id, source_file, {_PROFILE_COLUMNS} FROM s GROUP BY ALL)
-SELECT *, 100.0 * engine_rows / rows AS engine_pct FROM p
+g AS (SELECT vessel_id, source_file, {_PROFILE_COLUMNS} FROM s GROUP BY ALL),
+p AS (SELECT f2.vessel_id, f2.source_file, coalesce(g.rows, 0) AS rows, g.min_current, g.max_current,
+        coalesce(g.negative_rows, 0) AS negative_rows, g.negative_pct, coalesce(g.engine_rows, 0) AS engine_rows,
+        g.engine_min_current, g.engine_max_current
+      FROM (SELECT * FROM f WHERE r <= 5) f2 LEFT JOIN g USING (vessel_id, source_file))
+SELECT *, CASE WHEN rows > 0 THEN 100.0 * engine_rows / rows END AS engine_pct FROM p
 UNION ALL
 SELECT vessel_id, NULL, sum(rows)::BIGINT, NULL, NULL, NULL, NULL, sum(engine_rows)::BIGINT, NULL, NULL,
-  100.0 * sum(engine_rows) / sum(rows) FROM p GROUP BY vessel_id
+  CASE WHEN sum(rows) > 0 THEN 100.0 * sum(engine_rows) / sum(rows) END FROM p GROUP BY vessel_id
 """
