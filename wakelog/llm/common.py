@@ -111,3 +111,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return (links.select(F.col("a").alias("node"), F.col("b").alias("root"))
                     .union(roots.select("node", F.col("node").alias("root"))))
         before = now
+
+
+def labelled_sample(labelled: DataFrame, max_per_class: int) -> DataFrame:
+    """A bounded sample (text, label 0 or 1) to fit a classifier on.
+
+    At most ``max_per_class`` texts of each class, picked by a hash of the text, so that a
+    rerun picks the same. Equal texts count once; other labels and null texts are left out.
+    """
+    usable = labelled.where("text is not null and label in (0, 1)").select(
+        F.xxhash64("text").alias("pick"), "text", F.col("label").cast("int").alias("label"))
+    picks = usable.select("pick", "label").distinct()
+    chosen = [picks.where(F.col("label") == k).orderBy("pick").limit(max_per_class) for k in (0, 1)]
+    return materialize(usable.join(chosen[0].union(chosen[1]), ["pick", "label"])
+                       .dropDuplicates(["pick", "label"]).select("text", "label"), "sample")

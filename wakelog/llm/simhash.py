@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wakelog.llm.common import connected_components, free_name, quoted, read, spread_pairs
+from wakelog.llm.common import connected_components, free_name, read, spread_pairs
 from wakelog.session import materialize
 
 SHINGLE_WORDS = 3
@@ -181,15 +181,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 def keep_one_per_group(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: that with the smallest id.
 
-    Of rows that share this id the one with the smallest text stays. Groups in which no row
-    has an id keep one row without an id for all of them. Columns stay as they are.
+    Of rows that share this id the one with the smallest text stays. Rows without an id all
+    stay, since no group can name them. Columns stay as they are.
     """
     groups = near_duplicates(docs, **options)
-    kept = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("kept_id")).distinct()
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
     rank = free_name(docs, "rank")
-    joined = docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"])).drop("kept_id")
+    joined = (docs.join(kept, docs["doc_id"] == kept["kept_id"], "left")
+              .where("kept_id is not null or doc_id is null").drop("kept_id"))
     order = Window.partitionBy("doc_id").orderBy(F.col("text").asc_nulls_last())
-    return joined.withColumn(rank, F.row_number().over(order)).where(F.col(quoted(rank)) == 1).drop(rank)
+    return joined.withColumn(rank, F.row_number().over(order)).where((F.col(rank) == 1) | F.col("doc_id").isNull()).drop(rank)
 
 
 def documents_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
