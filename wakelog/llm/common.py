@@ -66,18 +66,18 @@ def spread_pairs(members: DataFrame, keys: list[str], item: str, chunk: int) ->
     Keys with one member are left out. A key of at most ``chunk`` members is one cell. A
     larger one is cut into chunks by a hash of ``item``, and there is a cell for every two
     chunks, so no cell exceeds about twice ``chunk`` however many rows share the key.
-    Adds the columns ``cell_a`` and ``cell_b``.
+    Adds ``chunk``, the member's own, and the cell's chunks ``cell_a`` and ``cell_b``.
     """
     sizes = (members.groupBy(*keys).agg(F.count(F.lit(1)).alias("members"))
              .where("members > 1")
              .select(*keys, F.ceil(F.col("members") / chunk).cast("int").alias("chunks")))
     own = F.pmod(F.xxhash64(F.col(item), F.lit(7)), F.col("chunks")).cast("int")
     return (members.join(sizes, keys)
-            .withColumn("own", own)
+            .withColumn("chunk", own)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-            .withColumn("cell_a", F.least("own", "other"))
-            .withColumn("cell_b", F.greatest("own", "other"))
-            .drop("own", "other", "chunks"))
+            .withColumn("cell_a", F.least("chunk", "other"))
+            .withColumn("cell_b", F.greatest("chunk", "other"))
+            .drop("other", "chunks"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
