@@ -91,24 +91,27 @@ def links_in_range(vectors: np.ndarray, graph: np.ndarray, min_cosine: float) ->
     """A matrix of the pairs found with at least this cosine."""
     n = len(vectors)
     linked = np.zeros((n, n), dtype=bool)
+    # Widening multiplies reached nodes with this matrix, which takes the same memory however
+    # many neighbours a dense group has in range.
+    leads_to = np.zeros((n, n), dtype=np.float32)
+    leads_to[np.arange(n)[:, None], graph] = 1
     for at in range(0, n, 256):
         queries = np.arange(at, min(n, at + 256))
         beam = greedy_search(vectors, graph, queries)
         seen = np.zeros((len(queries), n), dtype=bool)
-        query = np.concatenate([np.repeat(np.arange(len(queries)), beam.shape[1]), np.arange(len(queries))])
-        node = np.concatenate([beam.ravel(), queries])
-        while len(query):
-            flat = np.unique(query * n + node)
-            query, node = flat // n, flat % n
-            new = ~seen[query, node]
-            query, node = query[new], node[new]
-            seen[query, node] = True
+        new = seen.copy()
+        new[np.arange(len(queries))[:, None], beam] = True
+        new[np.arange(len(queries)), queries] = True
+        while new.any():
+            seen |= new
+            query, node = np.nonzero(new)
             cosine = np.concatenate([np.einsum("id,id->i", vectors[queries[query[k:k + 50_000]]], vectors[node[k:k + 50_000]])
-                                     for k in range(0, len(query), 50_000)] or [np.zeros(0)])
-            hit = cosine >= min_cosine
+                                     for k in range(0, len(query), 50_000)])
+            hit, near = cosine >= min_cosine, cosine >= min_cosine - SLACK
             linked[queries[query[hit]], node[hit]] = True
-            near = cosine >= min_cosine - SLACK
-            query, node = np.repeat(query[near], graph.shape[1]), graph[node[near]].ravel()
+            reached = np.zeros(new.shape, dtype=np.float32)
+            reached[query[near], node[near]] = 1
+            new = (reached @ leads_to > 0) & ~seen
     linked |= linked.T
     np.fill_diagonal(linked, False)
     return linked
