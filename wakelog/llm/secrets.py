@@ -106,7 +106,6 @@ def redact_secrets(docs: DataFrame, **options) -> DataFrame:
     mark covers them all. The column n_chars, if there is one, follows the text.
     """
     found = find_secrets(docs, **options)
-    name = next((c for c in reversed(found.columns) if c == "secrets"))
     text = F.col("text").cast("string")
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
@@ -117,14 +116,14 @@ def redact_secrets(docs: DataFrame, **options) -> DataFrame:
         return F.struct(F.greatest(so_far["at"], span["stop"]).alias("at"),
                         F.coalesce(parts, so_far["parts"]).alias("parts"))
 
-    clean = F.aggregate(F.col(name), start, step, lambda done: F.concat(
+    clean = F.aggregate("secrets", start, step, lambda done: F.concat(
         F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.char_length(text))))
-    text_now = F.when(F.size(name) > 0, clean).otherwise(text)
+    text_now = F.when(F.size("secrets") > 0, clean).otherwise(text)
     out = found.withColumn("text", text_now)
     if "n_chars" in docs.columns:
-        changed = F.when(F.size(name) > 0, F.char_length("text")).otherwise(F.col("n_chars"))
+        changed = F.when(F.size("secrets") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
         out = out.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType))
-    return out.drop(name)
+    return out.drop("secrets")
 
 
 def _listed(spans: Column) -> Column:
