@@ -77,3 +77,13 @@ def test_intervals_are_validated():
         CaptureConfig(min_interval_s=0.1)
     with pytest.raises(ValueError):
         CaptureConfig(min_interval_s=5, max_interval_s=601)
+
+
+def test_capture_rerun_gives_the_same_logs(spark, sf0001, scratch):
+    from wakelog.plans.bus_jobs import capture_logs
+    from wakelog.sources.sinks import read_daily_logs
+    counts = []
+    for _ in range(2):
+        rows = capture_logs(spark, sf0001, out_dir=f"{scratch}/logs").count()
+        counts.append((rows, read_daily_logs(spark, f"{scratch}/logs").count()))
+    assert counts[0] == counts[1] and counts[0][0] == counts[0][1] > 0

@@ -25,8 +25,6 @@ from wakelog.config import CaptureConfig
 
 DEFAULT = CaptureConfig()
 NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
-# Most rows a subscription table may have before it is joined without a broadcast.
-BROADCAST_MAP_ROWS = 100_000
 
 
 def read_messages(messages: DataFrame) -> DataFrame:
@@ -90,20 +88,9 @@ def service_class(name: Column) -> Column:
     return F.substring_index(name, ".", 3)
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAP_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
-
-    Used for the subscription table, which configures a handful of paths; a table beyond
-    the bound is joined with an ordinary shuffle join instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def service_filter(msgs: DataFrame, sensor_map: DataFrame, cfg: CaptureConfig = DEFAULT) -> DataFrame:
     """Per vessel and service name seen in a connect: followed or not, and why not."""
-    classes = sized_broadcast(sensor_map.select("service_class").distinct()
-                              .withColumn("_subscribed", F.lit(True)))
+    classes = sensor_map.select("service_class").distinct().withColumn("_subscribed", F.lit(True))
     names = (msgs.where(F.col("kind") == "connect").select("vessel_id", "service_name").distinct()
              .withColumn("service_class", service_class(F.col("service_name"))))
     ignored = F.lit(False)
@@ -147,7 +134,7 @@ def scan_snapshot(msgs: DataFrame, sensor_map: DataFrame, cfg: CaptureConfig = D
     entries = (decode_entries(msgs.where(F.col("kind") == "connect"), ("connect",))
                .select("vessel_id", "seq", "path", F.col("value").alias("_value"),
                        F.lit(True).alias("_seen")))
-    subs = sized_broadcast(sensor_map.select("service_class", "path", "code"))
+    subs = sensor_map.select("service_class", "path", "code")
     return (acc.join(subs, "service_class")
             .join(entries, ["vessel_id", "seq", "path"], "left")
             .select("vessel_id", "seq", "ts", "service_name", "sender_id", "device_instance", "path",
@@ -193,8 +180,7 @@ def resolve_senders(updates: DataFrame, life: DataFrame) -> DataFrame:
 
 def route(resolved: DataFrame, sensor_map: DataFrame) -> DataFrame:
     """Keep updates of logged paths and add the sensor code they feed."""
-    coded = sized_broadcast(sensor_map.where(F.col("code").isNotNull())
-                            .select("service_class", "path", "code"))
+    coded = sensor_map.where(F.col("code").isNotNull()).select("service_class", "path", "code")
     return (resolved.join(coded, ["service_class", "path"], "inner")
             .select("vessel_id", "seq", "ts", "service_name", "device_instance", "from_seq", "path",
                     "code", "value", "text"))
@@ -212,7 +198,7 @@ def active_at(life: DataFrame, at, service_class_filter: str | None = None) -> D
 def paths_seen(life: DataFrame, snapshot: DataFrame, resolved: DataFrame,
                sensor_map: DataFrame) -> DataFrame:
     """Per connection and subscribed path: reported in the scan or by any later update."""
-    subs = sized_broadcast(sensor_map.select("service_class", "path"))
+    subs = sensor_map.select("service_class", "path")
     updated = (resolved.select("vessel_id", "service_name", "from_seq", "path").distinct()
                .withColumn("_updated", F.lit(True)))
     scanned = snapshot.where(F.col("seen")).select(

@@ -27,6 +27,13 @@ def _msgs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.read_messages(read_table(spark, tables_dir, "messages"))
 
 
+def _connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connects and disconnects only, picked before deliveries are deduplicated: a small
+    share of the traffic, so no other message's payload is shuffled."""
+    messages = read_table(spark, tables_dir, "messages")
+    return B.read_messages(messages.where(F.col("kind").isin("connect", "disconnect")))
+
+
 def _map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sensor_map")
 
@@ -49,17 +56,17 @@ def flatten_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_services(spark: SparkSession, tables_dir: str, cfg: CaptureConfig = B.DEFAULT) -> DataFrame:
     """Which connected services the logger follows, and why not."""
-    return B.service_filter(_msgs(spark, tables_dir), _map(spark, tables_dir), cfg)
+    return B.service_filter(_connections(spark, tables_dir), _map(spark, tables_dir), cfg)
 
 
 def scan_snapshot(spark: SparkSession, tables_dir: str, cfg: CaptureConfig = B.DEFAULT) -> DataFrame:
     """Initial scan values of each accepted connection."""
-    return B.scan_snapshot(_msgs(spark, tables_dir), _map(spark, tables_dir), cfg)
+    return B.scan_snapshot(_connections(spark, tables_dir), _map(spark, tables_dir), cfg)
 
 
 def service_lifetimes(spark: SparkSession, tables_dir: str, cfg: CaptureConfig = B.DEFAULT) -> DataFrame:
     """Open interval, bus id and instance of each accepted connection."""
-    return B.lifetimes(_msgs(spark, tables_dir), _map(spark, tables_dir), cfg)
+    return B.lifetimes(_connections(spark, tables_dir), _map(spark, tables_dir), cfg)
 
 
 def _resolved(spark, tables_dir, cfg):
@@ -158,9 +165,9 @@ def capture_logs(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
                  cfg: CaptureConfig | None = None) -> DataFrame:
     """The capture job: recorded bus traffic to snapshot rows, written as daily CSV logs.
 
-    Interval settings are validated when ``cfg`` is built. The rows are appended to
-    per-vessel, per-day CSV logs under ``out_dir`` (default: a fresh folder under the
-    shared checkpoint folder).
+    Interval settings are validated when ``cfg`` is built. The rows go to per-vessel, per-day
+    CSV logs under ``out_dir`` (default: a fresh folder under the shared checkpoint folder).
+    The days they cover are replaced, so a rerun gives the same logs; other days stay.
     """
     cfg = cfg or CaptureConfig()
     out_dir = out_dir or shared_dir(spark, "capture_logs")
@@ -168,5 +175,5 @@ def capture_logs(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     # The rows are both written and returned; compute them once.
     rows = materialize(snapshots(msgs, _map(spark, tables_dir), cfg)
                        .withColumn("log_date", F.to_date("ts")).select(*CAPTURE_COLUMNS), "capture_rows")
-    sinks.write_daily_logs(rows.drop("heartbeat", "log_date"), out_dir)
+    sinks.write_daily_logs(rows.drop("heartbeat", "log_date"), out_dir, mode="replace days")
     return rows
