@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wakelog.operators import motoring as M
+from wakelog.plans.report import reports
 from wakelog.plans.log_jobs import motoring_rows_from_logs
 from wakelog.sources.tables import LOG_LINES_SCHEMA
 
@@ -89,3 +90,17 @@ def test_distance_with_legacy_scale(spark, rows):
     scaled = M.MotoringProfile(distance_scale=0.539957)
     total = rows.agg(F.sum(F.col("distance_nm") * scaled.distance_scale)).first()[0]
     assert total == pytest.approx(213.139400, abs=1e-4)
+
+
+def test_report_card(rows):
+    card = reports(rows).first()["report"]
+    lines = [line.split() for line in card.splitlines()]
+    assert lines == [
+        ["vessel", "1", "2024-01-01", "10:00:00", "to", "2025-07-21", "09:06:10.873585"], [],
+        ["motor", "readings", "mean", "W", "peak", "W"],
+        ["driving", "9", "335"], ["idling", "6", "5"], ["both", "15", "203", "834"], [],
+        ["knots", "readings", "mean", "W", "W", "per", "knot"],
+        ["2-4", "2", "203", "71.0"], ["4-6", "3", "335", "71.4"], ["6-8", "4", "401", "55.4"], [],
+        ["log", "hours", "nm", "knots", "kWh"],
+        ["counted", "0.67", "0.07", "0.1", "0.14"],
+        ["gaps", "2", "gaps", "394.66"]]

@@ -46,7 +46,7 @@ def test_motoring_run_writes_reports(spark, sf001, scratch):
     figures = J.motoring_run(spark, sf001, out_dir=out)
     n = figures.count()
     reports = spark.read.text(f"{out}/reports")
-    assert reports.where(F.col("value").startswith("Total valid data points")).count() == n
+    assert reports.where(F.col("value").startswith("vessel ")).count() == n
     funnel = spark.read.parquet(f"{out}/cleaning_funnel")
     kept = funnel.where("stage = 'kept'").agg(F.sum("rows")).first()[0]
     assert kept == figures.agg(F.sum("rows")).first()[0]
@@ -56,8 +56,8 @@ def test_summary_report_sections(spark, sf001):
     rows = report_jobs.summary_report(spark, sf001).collect()
     assert rows
     for r in rows:
-        assert "Engine Operation Breakdown:" in r["report"]
-        assert str(r["vessel_id"]) in r["report"]
+        assert r["report"].startswith(f"vessel {r['vessel_id']} ")
+        assert "null" not in r["report"]
 
 
 def test_ingest_twice_replaces_rows(spark, sf001, scratch):

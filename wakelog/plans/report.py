@@ -1,9 +1,9 @@
-"""The plain-text motoring report, one per vessel.
+"""A one-page plain-text card of each vessel's motoring.
 
-Figures come from one aggregate per vessel plus the speed-band aggregate; the text is
-assembled with ``format_string`` and ``concat_ws`` on the executors, and sections without
-data are left out. Numbers are rounded half-even before formatting so they print as a
-reader expects (``format_string`` alone rounds 2.5 up).
+The card answers three questions in small tables: what the motor drew under way and idling,
+what a knot costs at each speed, and how far the counted running time went. Time and distance
+across gaps in the log are listed apart, so speed and energy always belong to the hours and
+miles beside them. Text is put together on the executors; a figure without data shows as "-".
 """
 
 from __future__ import annotations
@@ -14,88 +14,51 @@ from pyspark.sql import functions as F
 from wakelog.config import SPEED_BANDS, MotoringProfile
 from wakelog.operators import motoring as M
 
-RULE = "=" * 60
-TITLE = "ENGINE EFFICIENCY ANALYSIS SUMMARY"
-
 
 def _num(c: Column, places: int) -> Column:
-    return F.format_string(f"%.{places}f", F.bround(c, places))
+    """A number as text. Rounded half-even first, since formatting alone rounds 2.5 up."""
+    return F.when(c.isNull(), "-").otherwise(F.format_string(f"%.{places}f", F.bround(c, places)))
 
 
-def _section(cond: Column, *lines: Column) -> Column:
-    return F.when(cond, F.concat_ws("\n", *lines))
+def _line(*cells: Column | str) -> Column:
+    """One table line: the first cell to the left, the others to the right."""
+    first, *others = (F.lit(c) if isinstance(c, str) else c.cast("string") for c in cells)
+    return F.format_string("%-8s" + "%12s" * len(others), first, *others)
 
 
-def _bands_text(rows: DataFrame, p: MotoringProfile) -> DataFrame:
-    labels = {name: f"{lo:g}-{hi:g} knots" for _o, name, lo, hi in SPEED_BANDS}
-    label = F.lit(None).cast("string")
-    for name, text in labels.items():
-        label = F.when(F.col("band") == name, F.lit(text)).otherwise(label)
-    bands = M.speed_bands(rows, p).withColumn(
-        "text",
-        F.concat_ws("\n",
-                    F.concat(F.lit("  "), F.initcap(F.regexp_replace("band", "_", " ")),
-                             F.lit(" ("), label, F.lit("):")),
-                    F.concat(F.lit("    Efficiency: "), _num(F.col("mean_efficiency"), 1), F.lit(" watts/knot")),
-                    F.concat(F.lit("    Avg Power: "), _num(F.col("mean_power_w"), 0), F.lit("W ("),
-                             _num(F.col("mean_power_w") / 1000, 1), F.lit("kW)")),
-                    F.concat(F.lit("    Data points: "), F.col("rows").cast("string"))))
-    return (bands.groupBy("vessel_id")
-            .agg(F.array_sort(F.collect_list(F.struct("band_order", "text"))).alias("_b"))
-            .select("vessel_id", F.concat_ws("\n", F.transform("_b", lambda s: s["text"])).alias("bands_text")))
+def _speed_table(rows: DataFrame, p: MotoringProfile) -> DataFrame:
+    """(vessel_id, speed_table): a line for each speed band with data, at most four."""
+    knots = F.element_at(F.array(*(F.lit(f"{lo:g}-{hi:g}") for _, _, lo, hi in SPEED_BANDS)), F.col("band_order") + 1)
+    line = _line(knots, F.col("rows"), _num(F.col("mean_power_w"), 0), _num(F.col("mean_efficiency"), 1))
+    return (M.speed_bands(rows, p).groupBy("vessel_id")
+            .agg(F.array_sort(F.collect_list(F.struct("band_order", line.alias("line")))).alias("lines"))
+            .select("vessel_id", F.array_join("lines.line", "\n").alias("speed_table")))
 
 
 def reports(rows: DataFrame, p: MotoringProfile = M.DEFAULT) -> DataFrame:
-    """``(vessel_id, report)`` from enriched motoring rows (``motoring.enriched``).
-
-    The band list per vessel holds at most four entries, so collecting it is bounded.
-    """
-    f = M.report_figures(rows, p).join(_bands_text(rows, p), "vessel_id", "left")
+    """``(vessel_id, report)`` from enriched motoring rows (``motoring.enriched``)."""
     c = F.col
-    text = F.concat_ws(
+    moving_w = F.when(c("moving_rows") > 0, (c("mean_power_w") * c("rows") - F.coalesce(
+        c("mean_idle_power_w") * c("idle_rows"), F.lit(0.0))) / c("moving_rows"))
+    hours = F.when(c("engine_hours") > 0, c("engine_hours"))
+    card = F.concat_ws(
         "\n",
-        F.lit(RULE), F.lit(TITLE), F.lit(RULE),
-        F.concat(F.lit("Vessel: "), c("vessel_id").cast("string")),
-        F.concat(F.lit("Total valid data points: "), c("rows").cast("string")),
-        F.concat(F.lit("Time period: "), c("first_ts").cast("string"), F.lit(" to "), c("last_ts").cast("string")),
-        F.concat(F.lit("Total distance traveled: "), _num(c("total_distance_nm"), 2), F.lit(" nautical miles")),
+        F.concat_ws(" ", F.lit("vessel"), c("vessel_id"), c("first_ts"), F.lit("to"), c("last_ts")),
         F.lit(""),
-        F.lit("Engine Power Statistics (All Operation):"),
-        F.concat(F.lit("  Average power consumption: "), _num(c("mean_power_w"), 0), F.lit(" watts ("),
-                 _num(c("mean_power_w") / 1000, 1), F.lit(" kW)")),
-        F.concat(F.lit("  Maximum power consumption: "), _num(c("max_power_w"), 0), F.lit(" watts ("),
-                 _num(c("max_power_w") / 1000, 1), F.lit(" kW)")),
-        _section(c("subset_rows") > 0,
-                 F.lit(""), F.lit("Speed Statistics (Moving Periods Only):"),
-                 F.concat(F.lit("  Average speed under engine: "), _num(c("mean_speed_knots"), 2), F.lit(" knots")),
-                 F.concat(F.lit("  Maximum speed under engine: "), _num(c("max_speed_knots"), 2), F.lit(" knots")),
-                 F.lit(""), F.lit("Engine Efficiency (Moving Periods Only):"),
-                 F.concat(F.lit("  Average efficiency: "), _num(c("mean_efficiency"), 1), F.lit(" watts per knot")),
-                 F.lit(""), F.lit("Efficiency by Speed Range (Moving Only):"), c("bands_text")),
+        _line("motor", "readings", "mean W", "peak W"),
+        _line("driving", c("moving_rows"), _num(moving_w, 0), ""),
+        _line("idling", c("idle_rows"), _num(c("mean_idle_power_w"), 0), ""),
+        _line("both", c("rows"), _num(c("mean_power_w"), 0), _num(c("max_power_w"), 0)),
+        F.when(c("speed_table").isNotNull(), F.concat_ws(
+            "\n", F.lit(""), _line("knots", "readings", "mean W", "W per knot"), c("speed_table"))),
         F.lit(""),
-        F.lit("Engine Operation Breakdown:"),
-        F.concat(F.lit("  Total engine data points: "), c("rows").cast("string")),
-        F.concat(F.lit(f"  Idle periods (<{p.moving_knots:g} knots): "), c("idle_rows").cast("string"), F.lit(" points")),
-        F.concat(F.lit(f"  Moving periods (>={p.moving_knots:g} knots): "), c("moving_rows").cast("string"), F.lit(" points")),
-        _section(c("idle_rows") > 0,
-                 F.concat(F.lit("  Average idle power: "), _num(c("mean_idle_power_w"), 0), F.lit("W ("),
-                          _num(c("idle_amps"), 1), F.lit(f"A at {p.nominal_voltage:g}V)"))),
-        _section(c("rows") >= 2,
-                 F.lit(""), F.lit("Engine Usage:"),
-                 F.concat(F.lit("  Total engine time: "), _num(c("engine_hours"), 1), F.lit(" hours ("),
-                          _num(c("engine_hours") * 3600, 0), F.lit(" seconds)")),
-                 F.concat(F.lit("  Distance under engine: "), _num(c("counted_distance_nm"), 1), F.lit(" nautical miles")),
-                 F.concat(F.lit("  Large data gaps detected: "), c("large_gaps").cast("string"),
-                          F.lit(f" (>{p.max_gap_s / 60:g} min)"))),
-        _section(c("engine_speed_knots").isNotNull(),
-                 F.concat(F.lit("  Average engine speed: "), _num(c("engine_speed_knots"), 1), F.lit(" knots"))),
-        _section(c("mean_interval_s").isNotNull(),
-                 F.concat(F.lit("  Average sampling interval: ~"), _num(c("mean_interval_s"), 1),
-                          F.lit(" seconds per reading"))),
-        _section(c("energy_kwh").isNotNull(),
-                 F.concat(F.lit("  Estimated energy consumption: "), _num(c("energy_kwh"), 2), F.lit(" kWh"))),
-        F.lit(RULE))
-    return f.select("vessel_id", text.alias("report"))
+        _line("log", "hours", "nm", "knots", "kWh"),
+        _line("counted", _num(hours, 2), _num(c("counted_distance_nm"), 2),
+              _num(c("counted_distance_nm") / hours, 1), _num(c("energy_kwh"), 2)),
+        _line("gaps", F.concat(F.coalesce(c("large_gaps"), F.lit(0)).cast("string"), F.lit(" gaps")),
+              _num(c("total_distance_nm") - c("counted_distance_nm"), 2)))
+    return (M.report_figures(rows, p).join(_speed_table(rows, p), "vessel_id", "left")
+            .select("vessel_id", card.alias("report")))
 
 
 def write_reports(report_df: DataFrame, path: str) -> None:
