@@ -53,9 +53,9 @@ def test_daily_sums_equal_summary(spark, sf001):
 
 def test_export_csv_round_trip(spark, sf0001, scratch):
     out = f"{scratch}/export"
-    J.export_to_csv(spark, sf0001, out)
+    J.export_processed(spark, sf0001, out)
     text = spark.read.text(out)
-    headers = text.where(F.col("value").startswith("vessel_id,timestamp,soc,")).count()
+    headers = text.where(F.col("value").startswith("vessel_id,seq,ts,soc,")).count()
     files = text.select(F.input_file_name()).distinct().count()
     assert headers == files
     back = spark.read.option("header", True).option("inferSchema", False).csv(out)
@@ -63,8 +63,8 @@ def test_export_csv_round_trip(spark, sf0001, scratch):
     assert back.where(F.col("engine_efficiency").isNull()).count() > 0
     assert back.where(F.col("engine_efficiency") == "").count() == 0
     per_file = {}
-    for r in back.select(F.input_file_name().alias("f"), "vessel_id", "timestamp").collect():
-        per_file.setdefault(r["f"], []).append((r["vessel_id"], r["timestamp"]))
+    for r in back.select(F.input_file_name().alias("f"), "vessel_id", "ts").collect():
+        per_file.setdefault(r["f"], []).append((r["vessel_id"], r["ts"]))
     last = {}
     for name in sorted(per_file):
         for vessel, ts in per_file[name]:

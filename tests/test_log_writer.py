@@ -33,11 +33,11 @@ def test_append_adds_a_part_without_second_header(spark, sf0001, scratch):
 def test_retention_matches_sql(spark, sf001):
     assert_same(J.apply_retention(spark, sf001), sf001, S.APPLY_RETENTION_SQL)
 
-def test_retain_logs_drops_only_expired_days(spark, sf0001, scratch):
+def test_readers_leave_out_expired_days_only(spark, sf0001, scratch):
     J.write_daily_logs(spark, sf0001, f"{scratch}/logs")
-    manifest = J.retain_logs(spark, f"{scratch}/logs", f"{scratch}/kept")
-    kept = sinks.read_daily_logs(spark, f"{scratch}/kept")
+    manifest = J.apply_retention(spark, sf0001, manifest_dir=f"{scratch}/retention")
+    live = sinks.live_logs(spark, f"{scratch}/logs", f"{scratch}/retention")
     expired = {(r[0], r[1]) for r in manifest.where("expired").select("vessel_id", "log_date").collect()}
-    got = {(r[0], r[1]) for r in kept.select("vessel_id", "log_date").distinct().collect()}
-    assert not (got & expired)
+    got = {(r[0], r[1]) for r in live.select("vessel_id", "log_date").distinct().collect()}
+    assert expired and not (got & expired)
     assert len(got) + len(expired) == manifest.count()

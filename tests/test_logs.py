@@ -9,6 +9,7 @@ from oracle import assert_same
 from wakelog.plans import log_jobs as J
 from wakelog.plans import log_sql as S
 from wakelog.plans import report_jobs
+from wakelog.sources.log_store import LogStore
 
 JOBS = ["scan_logs", "admit_files", "parse_timestamps", "file_lineage", "ingest_logs",
         "union_logs", "current_profile", "engine_share", "first_files", "profiler_run"]
@@ -60,14 +61,47 @@ def test_summary_report_sections(spark, sf001):
         assert "null" not in r["report"]
 
 
-def test_ingest_twice_replaces_rows(spark, sf001, scratch):
-    from wakelog.sources.tables import read_table
-    lines = read_table(spark, sf001, "log_lines")
-    table, quarantine = f"{scratch}/table", f"{scratch}/quarantine"
-    first = J.ingest_into(spark, lines, table, quarantine, f"{scratch}/stage1").count()
-    J.ingest_into(spark, lines, table, quarantine, f"{scratch}/stage2")
-    stored = spark.read.parquet(table)
-    assert stored.count() == first == J.ingest_logs(spark, sf001).count()
-    assert stored.select("vessel_id", "source_file", "line_no").distinct().count() == first
-    rejected = spark.read.parquet(f"{quarantine}/rejected_files")
-    assert rejected.count() == 2 * J.admit_files(spark, sf001).where("NOT admitted").count()
+HEADER = "timestamp,soc,voltage,current,gps_lat,gps_lon,gps_speed"
+
+
+def _file(spark, name, *lines, header=HEADER):
+    from wakelog.sources.tables import LOG_LINES_SCHEMA
+    return spark.createDataFrame([(1, name, k, line) for k, line in enumerate([header, *lines], 1)], LOG_LINES_SCHEMA)
+
+
+def _row(day, soc="50"):
+    return f"2025-06-{day:02d}T10:00:00,{soc},48,-5,60,20,2"
+
+
+def test_loading_a_file_again_replaces_it(spark, scratch):
+    store = LogStore(spark, f"{scratch}/store")
+    store.load(_file(spark, "a.csv", _row(1), _row(2), "soon,50,48,-5,60,20,2"))
+    store.load(_file(spark, "b.csv", _row(3)))
+
+    def stored():
+        return {(r.source_file, r.line_no, r.ts.day) for r in store.rows().collect()}
+
+    assert stored() == {("a.csv", 2, 1), ("a.csv", 3, 2), ("b.csv", 2, 3)}
+    assert [tuple(r) for r in store.unreadable_lines().collect()] == [(1, "a.csv", 4)]
+    assert {(r.source_file, r.unreadable_lines) for r in store.files().collect()} == {("a.csv", 1), ("b.csv", 0)}
+    # Fewer rows, and on another day.
+    store.load(_file(spark, "a.csv", _row(9)))
+    assert stored() == {("a.csv", 2, 9), ("b.csv", 2, 3)}
+    assert store.unreadable_lines().count() == 0
+    # Now rejected, twice: no old rows, one entry.
+    for _ in range(2):
+        store.load(_file(spark, "a.csv", _row(9, soc="ERR")))
+    assert stored() == {("b.csv", 2, 3)}
+    assert [(r.source_file, r.reason) for r in store.rejected_files().collect()] == [("a.csv", "non_numeric")]
+
+
+def test_side_tables_of_files_and_timestamps(spark, sf001, scratch):
+    files = J.admit_files(spark, sf001, f"{scratch}/files")
+    rejected = spark.read.parquet(f"{scratch}/files/rejected_files")
+    assert rejected.count() == files.where("not admitted").count() > 0
+    without = {r[0] for r in spark.read.parquet(f"{scratch}/files/vessels_without_usable_files").collect()}
+    assert without == {r[0] for r in files.groupBy("vessel_id").agg(F.max("admitted").alias("any"))
+                       .where("not any").collect()}
+    parsed = J.parse_timestamps(spark, sf001, f"{scratch}/times")
+    counted = spark.read.parquet(f"{scratch}/times/unreadable_timestamps").agg(F.sum("unreadable_timestamps")).first()[0]
+    assert counted == parsed.where("not ts_ok").count() > 0

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from wakelog.config import AnnotatedProfile
 from wakelog.operators import annotated as A
+from wakelog.session import materialize, shared_dir
+from wakelog.sources.sinks import write_ordered_csv
 from wakelog.sources.tables import read_table, read_telemetry
 
 ROW_KEY = ("vessel_id", "seq", "ts")
@@ -145,10 +147,16 @@ def daily_vessel_summary(spark: SparkSession, tables_dir: str,
     return A.daily_summary(_increments(spark, tables_dir, p))
 
 
-def export_processed(spark: SparkSession, tables_dir: str,
+def export_processed(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                      p: AnnotatedProfile = A.DEFAULT) -> DataFrame:
-    """The annotated table as the export writes it (see ``wakelog.sources.sinks``)."""
-    return export_frame(spark, tables_dir, p)
+    """Write the annotated table as CSV with a header, and return it.
+
+    The files go to ``out_dir`` (default: a fresh folder under the shared checkpoint folder),
+    each vessel's rows in (ts, seq) order and missing values as empty fields.
+    """
+    rows = materialize(_annotated(spark, tables_dir, p).select(*A.EXPORT_COLUMNS, A.POSITION), "annotated")
+    write_ordered_csv(rows, out_dir or shared_dir(spark, "export_processed"), A.EXPORT_COLUMNS, (A.POSITION,))
+    return rows.drop(A.POSITION)
 
 
 def fleet_summary(spark: SparkSession, tables_dir: str,
@@ -163,11 +171,3 @@ def port_summary(spark: SparkSession, tables_dir: str,
     """Fleet totals per home port."""
     from wakelog.operators.fleet import port_summary as build
     return build(fleet_summary(spark, tables_dir, p))
-
-
-def export_to_csv(spark: SparkSession, tables_dir: str, out_dir: str,
-                  p: AnnotatedProfile = A.DEFAULT) -> None:
-    """Overwrite ``out_dir`` with the annotated export as CSV with a header, each vessel's
-    rows in (ts, seq) order and missing values as empty fields."""
-    from wakelog.sources.sinks import write_export
-    write_export(A.with_meters(_increments(spark, tables_dir, p)), out_dir, order=("_position",))

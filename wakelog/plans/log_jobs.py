@@ -19,8 +19,8 @@ from wakelog.plans import report
 from wakelog.session import materialize, shared_dir
 from wakelog.sources import logfiles as L
 from wakelog.sources import sinks
+from wakelog.sources.log_store import LogStore
 from wakelog.sources.tables import read_table, read_telemetry
-from wakelog.streaming.store import has_rows
 
 LOG_ORDER = ("ts", "source_file", "line_no")
 
@@ -34,9 +34,13 @@ def scan_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.scan(_lines(spark, tables_dir))
 
 
-def admit_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per file: whether the annotated analysis may use it, and why not."""
-    return L.admission(_lines(spark, tables_dir))
+def admit_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per file: whether the annotated analysis may use it, and why not.
+
+    Writes the rejected files and the vessels without usable files under ``out_dir``
+    (default: a fresh folder under the shared checkpoint folder).
+    """
+    return _report_admission(_lines(spark, tables_dir), out_dir or shared_dir(spark, "admit_files"))
 
 
 def file_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,16 +53,26 @@ def union_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.union(_lines(spark, tables_dir))
 
 
-def parse_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every data line's timestamp, unreadable ones flagged."""
-    return L.timestamps(_lines(spark, tables_dir))
+def parse_timestamps(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every data line's timestamp, unreadable ones flagged.
 
+    Writes how many each file has under ``out_dir`` (default: a fresh folder under the shared
+    checkpoint folder).
+    """
+    parsed = materialize(L.timestamps(_lines(spark, tables_dir)), "timestamps")
+    _report_unreadable(parsed, out_dir or shared_dir(spark, "parse_timestamps"))
+    return parsed
 
-def ingest_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed telemetry from admitted files, unreadable timestamps left out."""
-    return L.typed_rows(_lines(spark, tables_dir)).select(
-        "vessel_id", "source_file", "line_no", "ts", "soc", "voltage", "current", "gps_lat",
-        "gps_lon", "gps_speed")
+
+def ingest_logs(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load the log files into the store at ``store_dir`` and return all rows it holds.
+
+    The default is a new store under the shared checkpoint folder. Rejected files and lines
+    with unreadable timestamps are set aside there (see ``wakelog.sources.log_store``).
+    """
+    store = LogStore(spark, store_dir or shared_dir(spark, "log_store"))
+    store.load(_lines(spark, tables_dir))
+    return store.rows()
 
 
 def vessels_without_usable_files(admission: DataFrame) -> DataFrame:
@@ -75,6 +89,22 @@ def require_usable_files(admission: DataFrame) -> None:
                          "non-numeric readings")
 
 
+def _report_admission(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Admission of every file, computed once; what can't be used is written to ``out_dir``."""
+    admission = materialize(L.admission(lines), "admission")
+    require_usable_files(admission)
+    admission.where(~F.col("admitted")).write.mode("overwrite").parquet(f"{out_dir}/rejected_files")
+    vessels_without_usable_files(admission).write.mode("overwrite").parquet(
+        f"{out_dir}/vessels_without_usable_files")
+    return admission
+
+
+def _report_unreadable(timestamps: DataFrame, out_dir: str) -> None:
+    (timestamps.where(~F.col("ts_ok"))
+     .groupBy(*L.FILE_KEY).agg(F.count(F.lit(1)).alias("unreadable_timestamps"))
+     .write.mode("overwrite").parquet(f"{out_dir}/unreadable_timestamps"))
+
+
 def annotated_rows(lines: DataFrame, p: AnnotatedProfile = A.DEFAULT) -> DataFrame:
     """Admitted, timestamp-readable lines with every annotated column and increment."""
     return A.with_increments(A.row_metrics(L.typed_rows(lines), p), p, LOG_ORDER)
@@ -91,16 +121,10 @@ def annotated_run(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """
     out_dir = out_dir or shared_dir(spark, "annotated_run")
     lines = _lines(spark, tables_dir)
+    admission = _report_admission(lines, out_dir)
+    _report_unreadable(L.timestamps(L.admitted_lines(lines, admission)), out_dir)
     # The annotated rows feed four outputs; compute them once.
     rows = materialize(annotated_rows(lines, p), "annotated_rows")
-    admission = L.admission(lines)
-    require_usable_files(admission)
-    admission.where(~F.col("admitted")).write.mode("overwrite").parquet(f"{out_dir}/rejected_files")
-    vessels_without_usable_files(admission).write.mode("overwrite").parquet(
-        f"{out_dir}/vessels_without_usable_files")
-    (L.timestamps(L.admitted_lines(lines, admission)).where(~F.col("ts_ok"))
-     .groupBy("vessel_id", "source_file").agg(F.count(F.lit(1)).alias("unreadable_timestamps"))
-     .write.mode("overwrite").parquet(f"{out_dir}/unreadable_timestamps"))
     sinks.write_export(A.with_meters(rows), f"{out_dir}/export", order=("_position",))
     curve = A.efficiency_curve(rows, p)
     (curve.join(A.theoretical_range(curve, p).select("vessel_id", "speed_bin", "bin_center", "range_nm"),
@@ -163,45 +187,3 @@ def first_files(spark: SparkSession, tables_dir: str, p: ProfilerConfig = P.DEFA
     tel = read_telemetry(spark, tables_dir)
     chosen = P.first_files(tel.select(*P.FILE_KEY), p)
     return P.current_profile(tel.join(chosen, list(P.FILE_KEY), "left_semi"), p)
-
-
-INGEST_COLUMNS = ("vessel_id", "source_file", "line_no", "ts", "soc", "voltage", "current",
-                  "gps_lat", "gps_lon", "gps_speed")
-
-
-def ingest_into(spark: SparkSession, lines: DataFrame, table_path: str, quarantine_path: str,
-                staging_path: str) -> DataFrame:
-    """Load log lines into a typed table partitioned by vessel and day.
-
-    Rejected files (with reasons) and lines whose timestamp cannot be read (with a count
-    per file) are appended to quarantine tables. Loading a file again replaces its earlier
-    rows: every day partition that holds new rows or earlier rows of the loaded files is
-    rebuilt from its kept rows plus the new ones, staged under ``staging_path`` (a fresh
-    folder) and swapped in with a dynamic partition overwrite. Returns the rows loaded.
-    """
-    admission = L.admission(lines)
-    admission.where(~F.col("admitted")).write.mode("append").parquet(f"{quarantine_path}/rejected_files")
-    unreadable = L.timestamps(L.admitted_lines(lines, admission)).where(~F.col("ts_ok"))
-    unreadable.select(*L.FILE_KEY, "line_no").write.mode("append").parquet(f"{quarantine_path}/unreadable_lines")
-    (unreadable.groupBy(*L.FILE_KEY).agg(F.count(F.lit(1)).alias("unreadable_lines"))
-     .write.mode("append").parquet(f"{quarantine_path}/unreadable_counts"))
-    new = (L.typed_rows(lines).select(*INGEST_COLUMNS)
-           .withColumn("log_date", F.to_date("ts")))
-    if has_rows(spark, table_path):
-        existing = spark.read.parquet(table_path)
-        loaded_files = new.select(*L.FILE_KEY).distinct()
-        touched = (new.select("vessel_id", "log_date")
-                   .unionByName(existing.join(loaded_files, list(L.FILE_KEY), "left_semi")
-                                .select("vessel_id", "log_date"))
-                   .distinct())
-        kept = (existing.join(touched, ["vessel_id", "log_date"], "left_semi")
-                .join(loaded_files, list(L.FILE_KEY), "left_anti"))
-        merged = kept.select(*INGEST_COLUMNS, "log_date").unionByName(new)
-    else:
-        merged = new
-    merged.write.mode("overwrite").parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
-    (staged.repartition("vessel_id", "log_date").write
-     .option("partitionOverwriteMode", "dynamic").mode("overwrite")
-     .partitionBy("vessel_id", "log_date").parquet(table_path))
-    return new

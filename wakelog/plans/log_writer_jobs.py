@@ -1,7 +1,7 @@
 """Daily CSV logs of snapshot rows and their retention.
 
-The logs are written partitioned by vessel and day; retention produces a manifest of
-which days are past the window and a new version of the log folder without them.
+The logs are written partitioned by vessel and day; retention writes a manifest of which days
+are past the window, by which readers leave them out.
 """
 
 from __future__ import annotations
@@ -30,22 +30,22 @@ def newest_time(df: DataFrame) -> dt.datetime | None:
 
 
 def apply_retention(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None,
-                    cfg: CaptureConfig | None = None) -> DataFrame:
-    """Which daily logs are past the retention window as of ``as_of`` (default: the newest
-    row in the table)."""
-    cfg = cfg or CaptureConfig()
-    tel = read_telemetry(spark, tables_dir).select("vessel_id", "ts")
-    as_of = as_of or newest_time(tel)
-    return sinks.retention(tel, as_of, cfg.retention_days).select(
-        "vessel_id", "log_date", "newest_ts", "expired")
+                    cfg: CaptureConfig | None = None, manifest_dir: str | None = None) -> DataFrame:
+    """Expire the daily logs past the retention window as of ``as_of`` (default: the newest
+    row in the table).
+
+    The manifest of all days goes to ``manifest_dir`` (default: a fresh folder under the shared
+    checkpoint folder) and is returned. ``sinks.live_logs`` reads the logs by it, without the
+    expired days.
+    """
+    return expire_days(read_telemetry(spark, tables_dir).select("vessel_id", "ts"),
+                       manifest_dir or shared_dir(spark, "retention"), as_of, cfg)
 
 
-def retain_logs(spark: SparkSession, logs_path: str, out_path: str, as_of: dt.datetime | None = None,
+def expire_days(logs: DataFrame, manifest_dir: str, as_of: dt.datetime | None = None,
                 cfg: CaptureConfig | None = None) -> DataFrame:
-    """Write ``logs_path`` without its expired days to ``out_path``; returns the manifest."""
+    """Write and return the manifest of ``logs`` (vessel_id, ts): each day and whether it expired."""
     cfg = cfg or CaptureConfig()
-    logs = sinks.read_daily_logs(spark, logs_path).withColumnRenamed("timestamp", "ts")
-    as_of = as_of or newest_time(logs)
-    manifest = sinks.retention(logs, as_of, cfg.retention_days)
-    sinks.keep_unexpired(spark, logs_path, manifest, out_path)
-    return manifest
+    manifest = sinks.retention(logs, as_of or newest_time(logs), cfg.retention_days)
+    manifest.write.mode("overwrite").parquet(manifest_dir)
+    return logs.sparkSession.read.parquet(manifest_dir).select("vessel_id", "log_date", "newest_ts", "expired")
