@@ -29,9 +29,20 @@ def _msgs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _connections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connects and disconnects only, picked before deliveries are deduplicated: a small
-    share of the traffic, so no other message's payload is shuffled."""
+    share of the traffic, so no other message's payload is shuffled. Lifetimes and scans use
+    them several times, so they are computed once."""
     messages = read_table(spark, tables_dir, "messages")
-    return B.read_messages(messages.where(F.col("kind").isin("connect", "disconnect")))
+    return materialize(B.read_messages(messages.where(F.col("kind").isin("connect", "disconnect"))), "connections")
+
+
+def _updates(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Updated paths, or those of one path. Other messages are left out before deliveries are
+    deduplicated; a delivery may lack its path, so those without one stay until then."""
+    wanted = F.col("kind").isin("change", "batch")
+    if path is not None:
+        wanted &= (F.col("kind") == "batch") | F.col("path").isNull() | (F.col("path") == path)
+    updates = B.flatten(B.read_messages(read_table(spark, tables_dir, "messages").where(wanted)))
+    return updates if path is None else updates.where(F.col("path") == path)
 
 
 def _map(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,9 +81,9 @@ def service_lifetimes(spark: SparkSession, tables_dir: str, cfg: CaptureConfig =
 
 
 def _resolved(spark, tables_dir, cfg):
-    msgs = _msgs(spark, tables_dir)
-    sm = _map(spark, tables_dir)
-    return msgs, sm, B.resolve_senders(B.flatten(msgs), B.lifetimes(msgs, sm, cfg))
+    """Connections, subscriptions and the updates with the connection that each belongs to."""
+    connections, sm = _connections(spark, tables_dir), _map(spark, tables_dir)
+    return connections, sm, B.resolve_senders(_updates(spark, tables_dir), B.lifetimes(connections, sm, cfg))
 
 
 def resolve_sender(spark: SparkSession, tables_dir: str, cfg: CaptureConfig = B.DEFAULT) -> DataFrame:
@@ -89,17 +100,20 @@ def route_signals(spark: SparkSession, tables_dir: str, cfg: CaptureConfig = B.D
 def watch_path(spark: SparkSession, tables_dir: str, service_name: str = WATCHED_SERVICE,
                path: str = WATCHED_PATH, cfg: CaptureConfig = B.DEFAULT) -> DataFrame:
     """Every update of one service's path while connected, repeats included."""
-    res = _resolved(spark, tables_dir, cfg)[2]
-    return (res.where((F.col("service_name") == service_name) & (F.col("path") == path))
-            .select("vessel_id", "seq", "ts", "value", "text"))
+    life = (B.lifetimes(_connections(spark, tables_dir), _map(spark, tables_dir), cfg)
+            .where(F.col("service_name") == service_name))
+    return B.resolve_senders(_updates(spark, tables_dir, path), life).select("vessel_id", "seq", "ts", "value", "text")
 
 
 def value_as_of(spark: SparkSession, tables_dir: str, service_name: str = WATCHED_SERVICE,
                 path: str = WATCHED_PATH, default=None, cfg: CaptureConfig = B.DEFAULT) -> DataFrame:
     """Latest value of one service's path at every whole hour of each vessel's traffic."""
-    msgs, sm, res = _resolved(spark, tables_dir, cfg)
-    return C.value_as_of(B.scan_snapshot(msgs, sm, cfg), res, B.lifetimes(msgs, sm, cfg),
-                         C.hourly_probes(msgs), service_name, path, default)
+    connections, sm = _connections(spark, tables_dir), _map(spark, tables_dir)
+    life = B.lifetimes(connections, sm, cfg).where(F.col("service_name") == service_name)
+    updates = materialize(B.resolve_senders(_updates(spark, tables_dir, path), life), "updates")
+    # Repeated deliveries don't change when a vessel's traffic begins and ends.
+    probes = C.hourly_probes(read_table(spark, tables_dir, "messages"))
+    return C.value_as_of(B.scan_snapshot(connections, sm, cfg), updates, life, probes, service_name, path, default)
 
 
 def active_services(spark: SparkSession, tables_dir: str, at: str = ACTIVE_AT,
@@ -110,8 +124,8 @@ def active_services(spark: SparkSession, tables_dir: str, at: str = ACTIVE_AT,
 
 def paths_seen(spark: SparkSession, tables_dir: str, cfg: CaptureConfig = B.DEFAULT) -> DataFrame:
     """Whether each subscribed path reported during each connection."""
-    msgs, sm, res = _resolved(spark, tables_dir, cfg)
-    return B.paths_seen(B.lifetimes(msgs, sm, cfg), B.scan_snapshot(msgs, sm, cfg), res, sm)
+    connections, sm, res = _resolved(spark, tables_dir, cfg)
+    return B.paths_seen(B.lifetimes(connections, sm, cfg), B.scan_snapshot(connections, sm, cfg), res, sm)
 
 
 def seed_values(spark: SparkSession, tables_dir: str, cfg: CaptureConfig = B.DEFAULT) -> DataFrame:
@@ -119,43 +133,48 @@ def seed_values(spark: SparkSession, tables_dir: str, cfg: CaptureConfig = B.DEF
     return B.seed_values(scan_snapshot(spark, tables_dir, cfg))
 
 
-def _passed(msgs, sm, cfg):
-    snap = B.scan_snapshot(msgs, sm, cfg)
-    routed = B.route(B.resolve_senders(B.flatten(msgs), B.lifetimes(msgs, sm, cfg)), sm)
-    return snap, C.suppress_unchanged(routed, snap)
+def _passed(connections: DataFrame, updates: DataFrame, sm: DataFrame, cfg: CaptureConfig):
+    """Scans, and the updates that change a value. Each step of the capture chain looks back over
+    its own input, so what a step gives the next is computed once instead of once per use."""
+    scans = materialize(B.scan_snapshot(connections, sm, cfg), "scans")
+    resolved = B.resolve_senders(updates, B.lifetimes(connections, sm, cfg))
+    return scans, C.suppress_unchanged(materialize(B.route(resolved, sm), "routed"), scans)
 
 
 def suppress_unchanged(spark: SparkSession, tables_dir: str, cfg: CaptureConfig = B.DEFAULT) -> DataFrame:
     """Updates that change their connection's value of the path."""
-    return _passed(_msgs(spark, tables_dir), _map(spark, tables_dir), cfg)[1]
+    return _passed(_connections(spark, tables_dir), _updates(spark, tables_dir), _map(spark, tables_dir), cfg)[1]
 
 
-def _wide(msgs, sm, cfg):
-    snap, passed = _passed(msgs, sm, cfg)
-    return C.carry_forward(C.write_events(snap, passed))
+def _wide(connections: DataFrame, updates: DataFrame, sm: DataFrame, cfg: CaptureConfig) -> DataFrame:
+    return C.carry_forward(materialize(C.write_events(*_passed(connections, updates, sm, cfg)), "writes"))
 
 
 def carry_forward(spark: SparkSession, tables_dir: str, cfg: CaptureConfig = B.DEFAULT) -> DataFrame:
     """Latest value of every sensor after each write event."""
-    return _wide(_msgs(spark, tables_dir), _map(spark, tables_dir), cfg)
+    return _wide(_connections(spark, tables_dir), _updates(spark, tables_dir), _map(spark, tables_dir), cfg)
 
 
 def throttle_snapshots(spark: SparkSession, tables_dir: str, cfg: CaptureConfig = B.DEFAULT) -> DataFrame:
     """At most one snapshot per vessel and tick."""
-    return C.throttle(_wide(_msgs(spark, tables_dir), _map(spark, tables_dir), cfg), cfg)
+    return C.throttle(carry_forward(spark, tables_dir, cfg), cfg)
+
+
+def _with_heartbeats(wide: DataFrame, messages: DataFrame, cfg: CaptureConfig) -> DataFrame:
+    """Throttled rows with heartbeats up to each vessel's last message."""
+    until = messages.groupBy("vessel_id").agg(F.max("ts").alias("until"))
+    return C.heartbeat_fill(materialize(C.throttle(wide, cfg), "snapshots"), until, cfg)
 
 
 def snapshots(msgs: DataFrame, sensor_map: DataFrame, cfg: CaptureConfig = B.DEFAULT) -> DataFrame:
-    """The capture chain: messages (one row per message) to snapshot rows with heartbeats,
-    heartbeats up to each vessel's last message."""
-    until = msgs.groupBy("vessel_id").agg(F.max("ts").alias("until"))
-    rows = C.throttle(_wide(msgs, sensor_map, cfg), cfg)
-    return C.heartbeat_fill(rows, until, cfg)
+    """The capture chain from messages (one row per message) to snapshot rows with heartbeats."""
+    connections = materialize(msgs.where(F.col("kind").isin("connect", "disconnect")), "connections")
+    return _with_heartbeats(_wide(connections, B.flatten(msgs), sensor_map, cfg), msgs, cfg)
 
 
 def heartbeat_fill(spark: SparkSession, tables_dir: str, cfg: CaptureConfig = B.DEFAULT) -> DataFrame:
     """Snapshot rows plus heartbeat repeats every maximum interval."""
-    return snapshots(materialize(_msgs(spark, tables_dir), "messages"), _map(spark, tables_dir), cfg)
+    return _with_heartbeats(carry_forward(spark, tables_dir, cfg), read_table(spark, tables_dir, "messages"), cfg)
 
 
 CAPTURE_COLUMNS = ("vessel_id", "log_date", "ts", *SENSOR_CODES, "heartbeat")
@@ -171,9 +190,8 @@ def capture_logs(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     """
     cfg = cfg or CaptureConfig()
     out_dir = out_dir or shared_dir(spark, "capture_logs")
-    msgs = materialize(_msgs(spark, tables_dir), "messages")
     # The rows are both written and returned; compute them once.
-    rows = materialize(snapshots(msgs, _map(spark, tables_dir), cfg)
+    rows = materialize(heartbeat_fill(spark, tables_dir, cfg)
                        .withColumn("log_date", F.to_date("ts")).select(*CAPTURE_COLUMNS), "capture_rows")
     sinks.write_daily_logs(rows.drop("heartbeat", "log_date"), out_dir, mode="replace days")
     return rows
