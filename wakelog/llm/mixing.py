@@ -20,6 +20,7 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3
 WORD = r"[^\x20\x09-\x0D]+"
 BINS = 4096
+PARTS = 64  # of each source, in joins of documents with their source's row
 SEED = 17
 
 
@@ -81,7 +82,7 @@ def mix_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
         targets.withColumn("copies", F.floor(repeats + 1e-12)).withColumn("share", F.greatest(F.lit(0.0), repeats - F.col("copies")))
         .withColumn("wanted", F.greatest(F.lit(0.0), F.col("target") - F.col("copies") * F.col("source_size"))), "targets")
 
-    ranked = (_with_source(sized, targets)
+    ranked = (_with_source(sized, targets, PARTS)
               .withColumn("ratio", _ratio())
               .withColumn("bin", F.floor(F.col("ratio") * BINS).cast("int")))
     # Sums of narrow bins of the ratio find the bin where the sample ends, and only that
@@ -103,7 +104,7 @@ def mix_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
                     F.coalesce("words", "before").alias("words")))
     targets = materialize(_with_source(targets, cuts), "cuts")
     gap = F.col("wanted") - F.col("words")
-    closing = (_with_source(sized, targets.where("words is not null"))
+    closing = (_with_source(sized, targets.where("words is not null"), PARTS)
                .where((_ratio() > F.col("cut")) & (F.abs(gap - F.col("size")) < gap))
                .groupBy("source").agg(F.min(F.struct(F.abs(gap - F.col("size")), "mix_key")).alias("best"))
                .select("source", F.col("best.mix_key").alias("closing")))
@@ -111,10 +112,19 @@ def mix_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
         "source", "source_size", "target", "copies", "share", F.coalesce("cut", F.lit(-1.0)).alias("cut"), "closing")
 
 
-def _with_source(rows: DataFrame, by_source: DataFrame) -> DataFrame:
-    """``rows`` with the columns that ``by_source`` has for their source, null sources included."""
-    named = by_source.withColumnRenamed("source", "source_again")
-    return rows.join(named, rows["source"].eqNullSafe(named["source_again"]), "left").drop("source_again")
+def _with_source(rows: DataFrame, by_source: DataFrame, parts: int = 1) -> DataFrame:
+    """``rows`` with the columns that ``by_source`` has for their source, null sources included.
+
+    With ``parts`` over 1 each source is joined in so many parts, dealt by ``mix_key``, so that
+    the documents of a very large source don't meet in one task.
+    """
+    named = (by_source.withColumnRenamed("source", "source_again")
+             .withColumn("part_again", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
+    part = F.pmod(F.hash("mix_key"), F.lit(parts)) if parts > 1 else F.lit(0)
+    rows = rows.withColumn("source_part", part)
+    return (rows.join(named, rows["source"].eqNullSafe(named["source_again"])
+                      & (rows["source_part"] == named["part_again"]), "left")
+            .drop("source_again", "part_again", "source_part"))
 
 
 def _taken() -> Column:
@@ -131,7 +141,7 @@ def mixed_sizes(docs: DataFrame, **options) -> DataFrame:
     equal rows can move a source off its target by their size.
     """
     sized, plan = mix_plan(docs, **options)
-    return _with_source(sized, plan).select(
+    return _with_source(sized, plan, PARTS).select(
         "doc_id", "size", "source_size", "target", (_taken() * F.col("size")).alias("taken"))
 
 
@@ -143,11 +153,11 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """
     _, plan = mix_plan(docs, **options)
     docs = drop_named(docs, "copy")
-    plan = plan.select(F.col("source").alias("source_again"), "copies", "share", "cut", "closing")
+    plan = plan.select("source", "copies", "share", "cut", "closing")
     rows = docs.select(F.struct(*(F.col(quoted(c)) for c in docs.columns)).alias("doc"),
                        F.col("source").cast("string").alias("source"), _key().alias("mix_key"),
                        F.col("text").cast("string").rlike(WORD).alias("has_words"))
-    return (rows.where("has_words").join(plan, rows["source"].eqNullSafe(plan["source_again"]))
+    return (_with_source(rows.where("has_words"), plan, PARTS)
             .withColumn("times", _taken()).where("times > 0")
             .select("doc.*", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))).alias("copy")))
 
