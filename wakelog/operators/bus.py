@@ -216,3 +216,19 @@ def seed_values(snapshot: DataFrame) -> DataFrame:
             .groupBy("vessel_id", "code")
             .agg(F.min_by(F.struct("value", "service_name", "seq"), F.col("seq")).alias("_s"))
             .select("vessel_id", "code", "_s.value", "_s.service_name", "_s.seq"))
+
+
+def device_health(life: DataFrame, readings: DataFrame, last_traffic: DataFrame) -> DataFrame:
+    """Per vessel and device: connections, hours connected, readings, invalid ones, last good one.
+
+    ``readings`` are routed updates. A connection that never closed lasts until the vessel's
+    last message, ``until`` in ``last_traffic``. Devices that sent nothing have 0 readings.
+    """
+    keys = ["vessel_id", "service_name"]
+    seconds = F.timestamp_diff("MICROSECOND", F.col("from_ts"), F.coalesce("to_ts", "until")) / F.lit(1e6)
+    connected = (life.join(last_traffic, "vessel_id").groupBy(*keys)
+                 .agg(F.count(F.lit(1)).alias("connections"), (F.sum(seconds) / 3600).alias("connected_hours")))
+    heard = readings.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("readings"), F.count_if(F.col("value").isNull()).alias("invalid_readings"),
+        F.max(F.when(F.col("value").isNotNull(), F.col("ts"))).alias("last_reading_at"))
+    return connected.join(heard, keys, "left").fillna(0, ["readings", "invalid_readings"])

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakelog.config import SENSOR_CODES, CaptureConfig
+from wakelog.config import SENSOR_CODES, AnnotatedProfile, CaptureConfig
+from wakelog.operators import annotated as A
 from wakelog.operators import bus as B
 from wakelog.operators import capture as C
 from wakelog.session import materialize, shared_dir
@@ -133,6 +134,13 @@ def seed_values(spark: SparkSession, tables_dir: str, cfg: CaptureConfig = B.DEF
     return B.seed_values(scan_snapshot(spark, tables_dir, cfg))
 
 
+def device_health(spark: SparkSession, tables_dir: str, cfg: CaptureConfig = B.DEFAULT) -> DataFrame:
+    """How often and how long each device was connected, and how its readings fared."""
+    connections, sm, resolved = _resolved(spark, tables_dir, cfg)
+    last_traffic = read_table(spark, tables_dir, "messages").groupBy("vessel_id").agg(F.max("ts").alias("until"))
+    return B.device_health(B.lifetimes(connections, sm, cfg), B.route(resolved, sm), last_traffic)
+
+
 def _passed(connections: DataFrame, updates: DataFrame, sm: DataFrame, cfg: CaptureConfig):
     """Scans, and the updates that change a value. Each step of the capture chain looks back over
     its own input, so what a step gives the next is computed once instead of once per use."""
@@ -195,3 +203,23 @@ def capture_logs(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
                        .withColumn("log_date", F.to_date("ts")).select(*CAPTURE_COLUMNS), "capture_rows")
     sinks.write_daily_logs(rows.drop("heartbeat", "log_date"), out_dir, mode="replace days")
     return rows
+
+
+def traffic_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                cfg: CaptureConfig | None = None, p: AnnotatedProfile = A.DEFAULT) -> DataFrame:
+    """From recorded bus traffic to one annotated summary row per vessel.
+
+    Writes under ``out_dir`` (default: a fresh folder under the shared checkpoint folder) the
+    daily logs, the annotated rows as CSV, and the efficiency curve with range. A vessel has
+    one captured row per instant, so time alone orders them.
+    """
+    out_dir = out_dir or shared_dir(spark, "traffic_run")
+    captured = capture_logs(spark, tables_dir, f"{out_dir}/logs", cfg).drop("log_date", "heartbeat")
+    # The annotated rows feed three outputs; compute them once.
+    rows = materialize(A.with_increments(A.row_metrics(captured, p), p, order=("ts",)), "annotated_traffic")
+    columns = [c for c in A.EXPORT_COLUMNS if c not in ("seq", "source_file")]
+    sinks.write_ordered_csv(A.with_meters(rows), f"{out_dir}/annotated", columns, ("ts",))
+    curve = A.efficiency_curve(rows, p)
+    ranges = A.theoretical_range(curve, p).drop("speed_range")
+    curve.join(ranges, ["vessel_id", "speed_bin"]).write.mode("overwrite").parquet(f"{out_dir}/efficiency_curve")
+    return A.summary_stats(rows)

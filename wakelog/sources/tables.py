@@ -61,12 +61,24 @@ SENSOR_MAP_SCHEMA = T.StructType([
     T.StructField("code", T.StringType()),
 ])
 
+ROUTE_LEGS_SCHEMA = T.StructType([
+    T.StructField("leg_id", T.LongType()),
+    T.StructField("route_id", T.LongType()),
+    T.StructField("vessel_id", T.LongType()),
+    T.StructField("leg_no", T.IntegerType()),
+    T.StructField("from_lat", T.DoubleType()),
+    T.StructField("from_lon", T.DoubleType()),
+    T.StructField("to_lat", T.DoubleType()),
+    T.StructField("to_lon", T.DoubleType()),
+])
+
 SCHEMAS = {
     "telemetry": TELEMETRY_SCHEMA,
     "messages": MESSAGES_SCHEMA,
     "log_lines": LOG_LINES_SCHEMA,
     "vessels": VESSELS_SCHEMA,
     "sensor_map": SENSOR_MAP_SCHEMA,
+    "route_legs": ROUTE_LEGS_SCHEMA,
 }
 
 
