@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from oracle import duckdb_frame
+from oracle import assert_same, duckdb_frame
 from wakelog.plans import annotated_jobs as AJ
 from wakelog.plans import annotated_sql as AS
 from wakelog.sources.tables import TELEMETRY_SCHEMA
@@ -57,6 +57,7 @@ def test_stream_engine_hours_equal_batch(spark, sf001, scratch):
     want = duckdb_frame(sf001, f"""
         SELECT vessel_id, max(engine_seconds) AS e, max(engine_idling_seconds) AS i
         FROM ({AS.ANNOTATED}) a GROUP BY vessel_id""")
+    assert_same(T.read_daily_engine_hours(spark, out), sf001, AS.DAILY_ENGINE_HOURS_SQL, abs_tol=1e-6)
     assert set(got) == set(want["vessel_id"])
     for r in want.itertuples():
         assert got[r.vessel_id]["engine_seconds"] == pytest.approx(r.e, abs=1e-6)
@@ -76,7 +77,7 @@ def test_engine_hours_survive_a_failed_batch(spark, sf0001, scratch, monkeypatch
     failed = []
 
     def failing_write(df, path, batch_id):
-        # Dies once, after batch 1 has landed its rows but before its day totals exist.
+        # Dies once, after batch 1 has updated its state but before its day totals exist.
         if path.endswith("/days") and batch_id == 1 and not failed:
             failed.append(batch_id)
             raise RuntimeError("simulated executor loss")

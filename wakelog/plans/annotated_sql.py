@@ -211,3 +211,12 @@ SELECT home_port, count(*) AS vessels, count_if(data_points > 0) AS active_vesse
   sum(total_distance_nm) AS total_distance_nm, sum(total_engine_hours) AS total_engine_hours
 FROM ({FLEET_SUMMARY_SQL}) f GROUP BY home_port
 """
+
+DAILY_ENGINE_HOURS_SQL = f"""
+SELECT *, sum(engine_seconds) OVER w AS total_engine_seconds, sum(idling_seconds) OVER w AS total_idling_seconds
+FROM (
+  SELECT vessel_id, CAST(ts AS DATE) AS log_date, max(ts) AS last_ts, sum(engine_us) / 1e6::DOUBLE AS engine_seconds,
+    sum(idle_us) / 1e6::DOUBLE AS idling_seconds
+  FROM ({INCREMENTS}) q GROUP BY ALL) d
+WINDOW w AS (PARTITION BY vessel_id ORDER BY log_date)
+"""
