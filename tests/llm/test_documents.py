@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from wakelog.llm import decontamination, mixing, quality, secrets, simhash, toxicity
+from wakelog.llm import common, decontamination, mixing, quality, secrets, simhash, toxicity
 
 SCHEMA = "doc_id long, text string, source string, `Score` int"
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -167,3 +167,14 @@ def test_models_point_at_sentences_and_take_odd_rows(odd_docs):
     assert score > 0.9 and [text[a:b].strip() for a, b, _ in found] == ["You awful thing!"]
     assert toxicity.drop_toxic(odd_docs, {"cat": 14.0}).count() == 4
     assert toxicity.train(odd_docs.selectExpr("text", "1 as label")) == {}
+
+
+def test_texts_to_learn_equal_a_sample_of_all_labelled_texts(spark):
+    # Made-up texts: repeated ones, a null, a repeated id, labels that are missing or unknown.
+    docs = spark.createDataFrame([(1, "a"), (2, "b"), (3, "a"), (4, None), (5, "c"), (5, "d"), (6, "e"), (7, "f")],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 1), (4, 1), (5, 0), (6, None)], "doc_id long, label int")
+    for most in (1, 2, 10):
+        want = common.labelled_sample(docs.join(labels, "doc_id"), most)
+        got = common.texts_to_learn(docs, labels, most)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

@@ -125,3 +125,19 @@ def labelled_sample(labelled: DataFrame, max_per_class: int) -> DataFrame:
     chosen = [picks.where(F.col("label") == k).orderBy("pick").limit(max_per_class) for k in (0, 1)]
     return materialize(usable.join(chosen[0].union(chosen[1]), ["pick", "label"])
                        .dropDuplicates(["pick", "label"]).select("text", "label"), "sample")
+
+
+def texts_to_learn(docs: DataFrame, labels: DataFrame, max_per_class: int) -> DataFrame:
+    """Texts of ``docs`` (doc_id, text) with their label from ``labels`` (doc_id, label).
+
+    Those that ``labelled_sample`` would pick of all labelled texts. They are picked by hash
+    first, so that no text is shuffled to meet its label, only ids and hashes; the picks, at
+    most ``max_per_class`` of each class, are then sent to the texts.
+    """
+    text = F.col("text").cast("string")
+    hashes = docs.where(text.isNotNull()).select("doc_id", F.xxhash64(text).alias("pick"))
+    picks = hashes.join(labels, "doc_id").groupBy("label", "pick").agg(F.min("doc_id").alias("doc_id"))
+    chosen = [picks.where(F.col("label") == k).orderBy("pick").limit(max_per_class) for k in (0, 1)]
+    chosen = materialize(chosen[0].union(chosen[1]), "picks")
+    return (docs.select("doc_id", text.alias("text")).join(F.broadcast(chosen), "doc_id")
+            .where(F.xxhash64("text") == F.col("pick")).select("text", "label"))

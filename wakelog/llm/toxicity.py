@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wakelog.llm.common import labelled_sample, quoted, read
+from wakelog.llm.common import labelled_sample, quoted, read, texts_to_learn
 
 SENTENCE = re.compile(r"[^.!?\n]*[^.!?\n\s][^.!?\n]*[.!?]*")
 WORD = re.compile(r"[^\W\d_]+")
@@ -188,7 +188,7 @@ def remainder(doc_id: Column, parts: int) -> Column:
 def train_on_labels(docs: DataFrame, labels: DataFrame) -> Model:
     """A model from the labelled documents, without those held out for testing."""
     usable = labels.where(remainder(F.col("doc_id"), HELD_OUT) != 0).select("doc_id", F.col("toxic").alias("label"))
-    return train(docs.select("doc_id", F.col("text").cast("string").alias("text")).join(usable, "doc_id"))
+    return train(texts_to_learn(docs, usable, MAX_PER_CLASS))
 
 
 def _clean(batches: Iterator[pa.RecordBatch], model: Model, limit: float) -> Iterator[pa.RecordBatch]:
