@@ -178,3 +178,20 @@ def test_texts_to_learn_equal_a_sample_of_all_labelled_texts(spark):
         want = common.labelled_sample(docs.join(labels, "doc_id"), most)
         got = common.texts_to_learn(docs, labels, most)
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_quality_limit_follows_the_shares_of_all_labelled_documents(spark, scratch, monkeypatch):
+    # Made-up texts: a tenth is labelled bad, and good ones may have as many numbers as bad ones.
+    draw = np.random.default_rng(3)
+    rows = []
+    for k in range(1500):
+        bad = k % 10 == 0
+        numbers = draw.uniform(0.5 if bad else 0.0, 1.0, 1) > draw.uniform(size=200)
+        rows.append((k, " ".join(f"{v:05d}" if n else "".join(chr(97 + int(d)) for d in f"{v:05d}")
+                                 for v, n in zip(draw.integers(0, 99999, 200), numbers)), int(not bad)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    table.select("doc_id", "text").write.parquet(f"{scratch}/documents.parquet")
+    table.select("doc_id", "quality").write.parquet(f"{scratch}/labels.parquet")
+    monkeypatch.setattr(quality, "MAX_PER_CLASS", 100)
+    found = quality.documents_quality(spark, scratch).toPandas()
+    assert 0.04 < (found["predicted"] == 0).mean() < 0.2
