@@ -195,3 +195,10 @@ def test_quality_limit_follows_the_shares_of_all_labelled_documents(spark, scrat
     monkeypatch.setattr(quality, "MAX_PER_CLASS", 100)
     found = quality.documents_quality(spark, scratch).toPandas()
     assert 0.04 < (found["predicted"] == 0).mean() < 0.2
+
+
+def test_quality_sees_the_last_words_of_a_text():
+    # Made up: a text that ends in junk.
+    words = [f"word{chr(97 + k % 26)}" for k in range(400)]
+    clean, junk = (quality.features(" ".join(words + end)) for end in (words[:99], ["|#|"] * 99))
+    assert np.abs(clean - junk)[:20].max() > 0.05
