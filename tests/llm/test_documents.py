@@ -202,3 +202,10 @@ def test_quality_sees_the_last_words_of_a_text():
     words = [f"word{chr(97 + k % 26)}" for k in range(400)]
     clean, junk = (quality.features(" ".join(words + end)) for end in (words[:99], ["|#|"] * 99))
     assert np.abs(clean - junk)[:20].max() > 0.05
+
+
+def test_clean_texts_of_any_length_are_not_toxic():
+    scorer = toxicity.SentenceScorer({"awful": 14.0})
+    text = "All is well at 12.5 knots.\n" * 100_000
+    assert scorer.score(text) == (0.0, [])
+    assert scorer.score(text + "You awful thing!")[0] > 0.9

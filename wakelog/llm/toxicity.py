@@ -35,8 +35,8 @@ MIN_SHARE = 0.01  # rarer terms only explain single documents
 HELD_OUT = 5
 OFFENDING = 0.5
 OFFENDING_TYPE = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("score", pa.float64())]))
-# Log odds of a sentence without known terms to be toxic: so small that even thousands of
-# them leave a document clean.
+# Log odds of a sentence to be toxic before its known terms count. Sentences without any add
+# nothing to a document's score, however many there are.
 BIAS = -10.0
 Model = dict[str, float]  # weights of the terms
 
@@ -58,19 +58,17 @@ def _count_terms(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _bags(parts: Iterator[pd.DataFrame], ids: dict[str, int]) -> Iterator[pd.DataFrame]:
-    """Each document's sentences as lists of known terms, and the number of sentences without any."""
+    """Each document's sentences as lists of known terms; those without any are left out."""
     for part in parts:
         rows = []
         for text, label in zip(part["text"], part["label"]):
-            found, plain = set(), 0
+            found = set()
             for sentence in SENTENCE.findall(text.lower()):
                 known = sorted({ids[t] for w in set(WORD.findall(sentence)) for t in terms(w) if t in ids})
                 if known:
                     found.add(tuple(known))
-                else:
-                    plain += 1
-            rows.append((int(label), plain, [list(s) for s in found]))
-        yield pd.DataFrame(rows, columns=["label", "plain", "sentences"])
+            rows.append((int(label), [list(s) for s in found]))
+        yield pd.DataFrame(rows, columns=["label", "sentences"])
 
 
 def fit_sentences(bags: pd.DataFrame, n_terms: int, steps: int = 400, decay: float = 1e-3) -> np.ndarray:
@@ -80,7 +78,6 @@ def fit_sentences(bags: pd.DataFrame, n_terms: int, steps: int = 400, decay: flo
     sentences gives the noisy-or.
     """
     label = bags["label"].to_numpy(dtype=float)
-    plain = bags["plain"].to_numpy(dtype=float)
     doc = np.repeat(np.arange(len(bags)), [len(s) for s in bags["sentences"]])
     sentences = [s for found in bags["sentences"] for s in found]
     lengths = [len(s) for s in sentences]
@@ -91,7 +88,7 @@ def fit_sentences(bags: pd.DataFrame, n_terms: int, steps: int = 400, decay: flo
     first, second = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
         z = np.bincount(at, weights[term], len(sentences)) + BIAS
-        dirty = np.bincount(doc, np.logaddexp(0, z), len(bags)) + plain * np.logaddexp(0, BIAS)
+        dirty = np.bincount(doc, np.logaddexp(0, z), len(bags))
         cleanly = (1 - WRONG_LABELS) * np.exp(-dirty)
         slope = np.where(label == 1, -cleanly / (1 - cleanly), 1.0) * importance
         by_sentence = slope[doc] / (1 + np.exp(-np.clip(z, -50, 50)))
@@ -121,7 +118,7 @@ def train(labelled: DataFrame, max_per_class: int = MAX_PER_CLASS) -> Model:
              .where(F.col("toxic") >= max(3, MIN_SHARE * n1)).withColumn("lift", lift).where(F.col("lift") > MIN_LIFT)
              .orderBy(F.desc("lift"), "term").limit(MAX_TERMS).collect())
     ids = {r.term: k for k, r in enumerate(known)}
-    bags = sample.mapInPandas(partial(_bags, ids=ids), "label int, plain int, sentences array<array<int>>").toPandas()
+    bags = sample.mapInPandas(partial(_bags, ids=ids), "label int, sentences array<array<int>>").toPandas()
     weights = fit_sentences(bags, len(ids))
     return {t: float(weights[k]) for t, k in ids.items() if abs(weights[k]) > 1e-3}
 
@@ -143,12 +140,11 @@ class SentenceScorer:
     def score(self, text: str | None) -> tuple[float, list[tuple[int, int, float]]]:
         """The document's score, and (start, stop, score) of its offending sentences."""
         text = text or ""
-        clean, offending, plain = 0.0, [], math.log1p(math.exp(BIAS))
+        clean, offending = 0.0, []
         for found in SENTENCE.finditer(text):
             words = set(WORD.findall(found[0].lower()))
             z = sum(map(self.weight, words))
             if not z:
-                clean += plain
                 continue
             z += BIAS
             clean += max(z, 0.0) + math.log1p(math.exp(-abs(z)))
