@@ -209,3 +209,15 @@ def test_clean_texts_of_any_length_are_not_toxic():
     text = "All is well at 12.5 knots.\n" * 100_000
     assert scorer.score(text) == (0.0, [])
     assert scorer.score(text + "You awful thing!")[0] > 0.9
+
+
+def test_mix_meets_targets_despite_very_long_documents(spark):
+    # Made up: twelve sources of short texts, each with one text of over a quarter of its words.
+    rows = [(100 * s + k, "w " * (20_000 if k == 0 else 490 + k % 20), f"s{s:02d}") for s in range(12) for k in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    sizes = mixing.mixed_sizes(docs).toPandas()
+    by_source = sizes.groupby(sizes["doc_id"] // 100).agg({"target": "first", "taken": "sum"})
+    assert (abs(by_source["taken"] - by_source["target"]) < 500).all()
+    mixed = mixing.mixed_documents(docs).groupBy("doc_id").count().toPandas().set_index("doc_id")["count"]
+    times = (sizes["taken"] // sizes["size"]).set_axis(sizes["doc_id"])
+    assert mixed.to_dict() == times[times > 0].to_dict()

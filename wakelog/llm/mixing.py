@@ -4,8 +4,10 @@ Sources share a word budget by weight. A source whose target is over its own siz
 repeated: each of its documents is taken a certain number of whole times, and what is left
 of the target is filled by a sample. For the sample every document gets the random odds
 u / (1 - u) divided by the odds of its wanted inclusion, and the documents with the smallest
-ratios are taken until the words suffice. Ratios depend only on the document and the seed,
-so a rerun mixes the same words.
+ratios are taken until the words suffice. A document larger than what is still missing is
+passed over for later ones that fit. Where over half of a source is wanted, the documents to
+leave out are picked in the same way from the other end, so that one too large to be missed
+stays in. Ratios depend only on the document and the seed, so a rerun mixes the same words.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 BINS = 4096
 PARTS = 64  # of each source, in joins of documents with their source's row
 SEED = 17
+PASSES = "array<struct<after:double,until:double,most:double>>"
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
@@ -63,53 +66,98 @@ def _ratio() -> Column:
     return F.when(share > 0, odds / (1 + odds)).otherwise(F.lit(1.0))
 
 
+def _rank() -> Column:
+    """The order in which documents are picked: to be taken, or to be left out if ``leaves``."""
+    return F.when(F.col("leaves"), 1 - _ratio()).otherwise(_ratio())
+
+
+def _picked() -> Column:
+    """Whether one of the passes over its source picked a document."""
+    return F.exists("passes", lambda p: (F.col("rank") > p["after"]) & (F.col("rank") < p["until"])
+                    & (F.col("size") <= p["most"]))
+
+
+def _next_pass(sized: DataFrame, plan: DataFrame) -> DataFrame:
+    """``plan`` after one more pass down the ranking of each source that is still open.
+
+    A pass picks the documents that fit into the source's gap, in order, up to the first that
+    would overshoot what is left of it. The next pass goes on behind that one.
+    """
+    fitting = (_with_source(sized, plan.where("open").select("source", "share", "leaves", "gap", "after"), PARTS)
+               .where("size > 0 and size <= gap").withColumn("rank", _rank()).where("rank > after")
+               .withColumn("bin", F.floor(F.col("rank") * BINS).cast("int")))
+    # Sums of narrow bins of the ranking find the bin where the pass ends, and only that
+    # bin's documents are put in order: no task sees a whole source.
+    source = Window.partitionBy("source").orderBy("bin")
+    bins = (fitting.groupBy("source", "bin", "gap").agg(F.sum("size").alias("words"))
+            .withColumn("words", F.sum("words").over(source))
+            .groupBy("source").agg(
+                F.coalesce(F.max(F.when(F.col("words") <= F.col("gap"), F.col("words"))), F.lit(0)).alias("before"),
+                F.min(F.when(F.col("words") > F.col("gap"), F.col("bin"))).alias("end_bin")))
+    bins = materialize(bins, "bins")
+    ends = bins.select(F.col("source").alias("end_source"), "end_bin", "before")
+    last = fitting.join(ends, fitting["source"].eqNullSafe(ends["end_source"]) & (fitting["bin"] == ends["end_bin"]))
+    words = F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("rank"))
+    ended = (last.withColumn("words", words).groupBy("source").agg(
+        F.max(F.when(F.col("words") <= F.col("gap"), F.col("words"))).alias("words"),
+        F.min(F.when(F.col("words") > F.col("gap"), F.col("rank"))).alias("until")))
+    # Without an end everything that fits was picked, and nothing is left for another pass.
+    until = F.coalesce("until", F.lit(2.0))
+    done = F.struct("after", until.alias("until"), F.col("gap").alias("most"))
+    stays = [c for c in plan.columns if c not in ("passes", "gap", "after", "open")]
+    moved = _with_source(_with_source(plan, bins.select("source", "before")), ended).select(
+        *stays, F.when(F.col("open"), F.concat("passes", F.array(done))).otherwise(F.col("passes")).alias("passes"),
+        F.when(F.col("open"), F.col("gap") - F.coalesce("words", "before", F.lit(0))).otherwise(F.col("gap")).alias("gap"),
+        F.when(F.col("open"), until).otherwise(F.col("after")).alias("after"))
+    return materialize(moved.withColumn("open", _open()), "cuts")
+
+
+def _open() -> Column:
+    """Whether a source still misses a usual document's words and has documents to look at."""
+    return F.coalesce((F.col("gap") >= F.col("usual")) & (F.col("after") < 1), F.lit(False))
+
+
 def mix_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
              max_repeats: int = MAX_REPEATS) -> tuple[DataFrame, DataFrame]:
     """Sized documents (doc_id, source, size, mix_key) and what to take of each source.
 
     A source's row has source_size, target, copies (whole copies of each document), share
-    (wanted inclusion in the sample), cut (the largest ratio in the sample) and closing (the
-    key of one more document, whose size comes closest to the words still missing).
+    (wanted inclusion in the sample), leaves (whether the picked documents are those left out
+    of the sample), passes (the stretches of the ranking that are picked, each up to a size)
+    and closing (the key of one more document, whose size comes closest to the words still
+    missing).
     """
     text = F.col("text").cast("string")
     sized = materialize(docs.select(
         F.col("doc_id"), F.col("source").cast("string").alias("source"),
-        F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        _key().alias("mix_key")), "sizes")
-    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats)
+        _size(text).alias("size"), _key().alias("mix_key")), "sizes")
+    # The usual size is a mean of powers of two, which a few very long documents hardly move.
+    sizes = materialize(sized.groupBy("source").agg(
+        F.sum("size").alias("source_size"),
+        F.pow(F.lit(2.0), F.avg(F.when(F.col("size") > 0, F.floor(F.log2("size"))))).alias("usual")), "sources")
+    targets = source_targets(sizes.select("source", "source_size"), weights, max_repeats)
     repeats = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    targets = materialize(
-        targets.withColumn("copies", F.floor(repeats + 1e-12)).withColumn("share", F.greatest(F.lit(0.0), repeats - F.col("copies")))
-        .withColumn("wanted", F.greatest(F.lit(0.0), F.col("target") - F.col("copies") * F.col("source_size"))), "targets")
-
-    ranked = (_with_source(sized, targets, PARTS)
-              .withColumn("ratio", _ratio())
-              .withColumn("bin", F.floor(F.col("ratio") * BINS).cast("int")))
-    # Sums of narrow bins of the ratio find the bin where the sample ends, and only that
-    # bin's documents are put in order: no task sees a whole source.
-    source = Window.partitionBy("source").orderBy("bin")
-    bins = (ranked.groupBy("source", "bin", "wanted").agg(F.sum("size").alias("words"))
-            .withColumn("before", F.sum("words").over(source) - F.col("words"))
-            .where("before <= wanted and before + words > wanted")
-            .select(F.col("source").alias("cut_source"), F.col("bin").alias("cut_bin"), "before"))
-    last = ranked.join(bins,
-                       ranked["source"].eqNullSafe(bins["cut_source"]) & (ranked["bin"] == bins["cut_bin"]))
-    inside = Window.partitionBy("source").orderBy("ratio")
-    cuts = (last.withColumn("words", F.col("before") + F.sum("size").over(inside))
-            .groupBy("source").agg(
-                F.max(F.when(F.col("words") <= F.col("wanted"), F.col("ratio"))).alias("cut"),
-                F.max(F.when(F.col("words") <= F.col("wanted"), F.col("words"))).alias("words"),
-                F.first("before").alias("before"), F.first("cut_bin").alias("cut_bin"))
-            .select("source", F.coalesce("cut", F.col("cut_bin") / BINS - 1e-18).alias("cut"),
-                    F.coalesce("words", "before").alias("words")))
-    targets = materialize(_with_source(targets, cuts), "cuts")
-    gap = F.col("wanted") - F.col("words")
-    closing = (_with_source(sized, targets.where("words is not null"), PARTS)
-               .where((_ratio() > F.col("cut")) & (F.abs(gap - F.col("size")) < gap))
-               .groupBy("source").agg(F.min(F.struct(F.abs(gap - F.col("size")), "mix_key")).alias("best"))
+    wanted = F.greatest(F.lit(0.0), F.col("target") - F.col("copies") * F.col("source_size"))
+    plan = materialize(
+        _with_source(targets, sizes.select("source", "usual"))
+        .withColumn("copies", F.floor(repeats + 1e-12)).withColumn("share", F.greatest(F.lit(0.0), repeats - F.col("copies")))
+        .withColumn("leaves", F.col("share") > 0.5)
+        .withColumn("gap", F.when(F.col("leaves"), F.col("source_size") - wanted).otherwise(wanted))
+        .withColumn("after", F.lit(-1.0)).withColumn("passes", F.array().cast(PASSES)).withColumn("open", _open()), "targets")
+    while not plan.where("open").isEmpty():
+        plan = _next_pass(sized, plan)
+
+    miss = F.abs(F.col("gap") - F.col("size"))
+    closing = (_with_source(sized, plan.where("gap > 0"), PARTS).where(miss < F.col("gap"))
+               .withColumn("rank", _rank()).where(~_picked())
+               .groupBy("source").agg(F.min(F.struct(miss, "mix_key")).alias("best"))
                .select("source", F.col("best.mix_key").alias("closing")))
-    return sized, _with_source(targets, closing).select(
-        "source", "source_size", "target", "copies", "share", F.coalesce("cut", F.lit(-1.0)).alias("cut"), "closing")
+    return sized, _with_source(plan, closing).select(
+        "source", "source_size", "target", "copies", "share", "leaves", "passes", "closing")
+
+
+def _size(text: Column) -> Column:
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
 def _with_source(rows: DataFrame, by_source: DataFrame, parts: int = 1) -> DataFrame:
@@ -128,8 +176,8 @@ def _with_source(rows: DataFrame, by_source: DataFrame, parts: int = 1) -> DataF
 
 
 def _taken() -> Column:
-    """How often the mix takes a document."""
-    sampled = (_ratio() <= F.col("cut")) | F.col("mix_key").eqNullSafe(F.col("closing"))
+    """How often the mix takes a document, from its size, its rank and its source's plan."""
+    sampled = (_picked() | F.col("mix_key").eqNullSafe(F.col("closing"))) != F.col("leaves")
     return (F.col("copies") + F.when(sampled & (F.col("share") > 0), 1).otherwise(0)).cast("long")
 
 
@@ -141,7 +189,7 @@ def mixed_sizes(docs: DataFrame, **options) -> DataFrame:
     equal rows can move a source off its target by their size.
     """
     sized, plan = mix_plan(docs, **options)
-    return _with_source(sized, plan, PARTS).select(
+    return _with_source(sized, plan, PARTS).withColumn("rank", _rank()).select(
         "doc_id", "size", "source_size", "target", (_taken() * F.col("size")).alias("taken"))
 
 
@@ -153,12 +201,12 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """
     _, plan = mix_plan(docs, **options)
     docs = drop_named(docs, "copy")
-    plan = plan.select("source", "copies", "share", "cut", "closing")
-    rows = docs.select(F.struct(*(F.col(quoted(c)) for c in docs.columns)).alias("doc"),
+    plan = plan.select("source", "copies", "share", "leaves", "passes", "closing")
+    rows = docs.where(F.col("text").cast("string").rlike(WORD)).select(F.struct(*(F.col(quoted(c)) for c in docs.columns)).alias("doc"),
                        F.col("source").cast("string").alias("source"), _key().alias("mix_key"),
-                       F.col("text").cast("string").rlike(WORD).alias("has_words"))
-    return (_with_source(rows.where("has_words"), plan, PARTS)
-            .withColumn("times", _taken()).where("times > 0")
+                       _size(F.col("text").cast("string")).alias("size"))
+    return (_with_source(rows, plan, PARTS)
+            .withColumn("rank", _rank()).withColumn("times", _taken()).where("times > 0")
             .select("doc.*", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))).alias("copy")))
 
 
