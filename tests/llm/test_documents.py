@@ -122,6 +122,14 @@ def test_secret_places_equal_a_plain_search(spark):
     assert clean[2] == SECRET_TEXTS[2] and clean[3] == "" and clean[4] is None
 
 
+def test_long_tokens_are_found_wherever_their_digits_stand(spark):
+    # Made-up tokens whose last kind of character comes late, and one that lacks a kind.
+    tokens = ["aB" * 40 + "7", "A7" * 5000 + "b", "b-7_" * 30 + "A", "aB_-" * 30]
+    docs = spark.createDataFrame([(k, f"see {t} there", "a") for k, t in enumerate(tokens)], "doc_id long, text string, source string")
+    found = {r.doc_id: [(s.kind, s.start, s.stop) for s in r.secrets] for r in secrets.find_secrets(docs).collect()}
+    assert found == {**{k: [("owned", 4, 4 + len(t))] for k, t in enumerate(tokens[:3])}, 3: []}
+
+
 def test_widely_copied_secrets_are_examples(spark):
     rows = [(k, "password=hunter22", f"owner{k}") for k in range(9)] + [(99, "password=mine4567", "owner1")]
     found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string"))
