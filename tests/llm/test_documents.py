@@ -64,11 +64,19 @@ def test_large_group_of_near_copies_is_cut_into_cells_without_losing_links(spark
 def test_one_document_of_each_group_stays(odd_docs):
     kept = simhash.keep_one_per_group(odd_docs)
     assert kept.columns == odd_docs.columns
-    # Documents 2, 3 and 5 have no words; the one without an id always stays.
-    assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "2", "4", "None"]
+    # Documents 2, 3 and 5 have no words; the one without an id is a copy of document 1.
+    assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "2", "4"]
     assert simhash.keep_one_per_group(odd_docs.limit(0)).count() == 0
 
 
+def test_groups_that_share_an_id_keep_one_document_each(spark):
+    # Made up: two unrelated texts with one id, each with a copy, and copies without an id.
+    one, two, three = ("red boats sail far", "the harbour is closed today", "no wind before noon")
+    rows = [(1, one), (1, two), (2, one), (3, two), (None, three), (None, three), (None, one)]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, one), (1, two), (None, three)], key=str)
+
+
 def contamination_by_force(text, items):
     words, hit, found = WORD.findall(ascii_lower(text)), set(), set()
     for item_id, item in items:

@@ -18,10 +18,10 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wakelog.llm.common import connected_components, free_name, read, spread_pairs
+from wakelog.llm.common import connected_components, free_name, read, spread_pairs, text_key
 from wakelog.session import materialize
 
 SHINGLE_WORDS = 3
@@ -109,7 +109,7 @@ def join_groups(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
 def _fingerprints(parts: Iterator[pd.DataFrame], shingle_words: int) -> Iterator[pd.DataFrame]:
     for part in parts:
         prints = [fingerprint(t, shingle_words) for t in part["text"]]
-        yield pd.DataFrame({"id": part["id"], "print": np.array(prints, dtype=np.int64)})
+        yield part.drop(columns="text").assign(print=np.array(prints, dtype=np.int64))
 
 
 def _link_cells(parts: Iterator[pd.DataFrame], max_bits: int) -> Iterator[pd.DataFrame]:
@@ -146,11 +146,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     white space have the fingerprint 0 and are linked with each other. Rows with a null doc_id take part and get their group's id,
     null if no row of the group has an id. Repeated rows stay repeated.
     """
+    return _grouped(docs, None, shingle_words, max_bits, blocks).select(
+        F.col("id").alias("doc_id"),
+        F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _grouped(docs: DataFrame, row_key: Column | None, shingle_words: int = SHINGLE_WORDS,
+             max_bits: int = MAX_BITS, blocks: int = BLOCKS) -> DataFrame:
+    """Every row's id, ``row_key`` if given, print, component_id and root, the print that names its group."""
     if not 0 <= max_bits < blocks:
         raise ValueError("max_bits must be less than blocks")
+    keys = [] if row_key is None else [row_key.cast("binary").alias("row_key")]
     prints = materialize(
-        docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-        .mapInPandas(partial(_fingerprints, shingle_words=shingle_words), "id long, print long"),
+        docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"),
+                    *keys)
+        .mapInPandas(partial(_fingerprints, shingle_words=shingle_words), "id long, print long" + ", row_key binary" * len(keys)),
         "fingerprints")
     classes = prints.groupBy("print").agg(F.min("id").alias("first_id"))
 
@@ -170,27 +180,30 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     groups = connected_components(links)
     named = groups.join(classes, groups["node"] == classes["print"]).select("node", "root", "first_id")
     smallest = named.groupBy("root").agg(F.min("first_id").alias("group_id"))
-    linked = named.join(smallest, "root").select(F.col("node").alias("print"), "group_id")
+    linked = named.join(smallest, "root").select(F.col("node").alias("print"), "root", "group_id")
     component = (classes.join(linked, "print", "left")
-                 .select("print", F.coalesce("group_id", "first_id").alias("component_id")))
-    return prints.join(component, "print").select(
-        F.col("id").alias("doc_id"),
-        F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+                 .select("print", F.coalesce("root", "print").alias("root"),
+                         F.coalesce("group_id", "first_id").alias("component_id")))
+    return prints.join(component, "print")
 
 
 def keep_one_per_group(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: that with the smallest id.
 
-    Of rows that share this id the one with the smallest text stays. Rows without an id all
-    stay, since no group can name them. Columns stay as they are.
+    Rows without an id come last. Of a group's rows that share the smallest id, or have none,
+    one picked by a hash of its text stays. Groups are told apart by their texts, so rows of
+    different groups may share an id. Columns stay as they are.
     """
-    groups = near_duplicates(docs, **options)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    rank = free_name(docs, "rank")
-    joined = (docs.join(kept, docs["doc_id"] == kept["kept_id"], "left")
-              .where("kept_id is not null or doc_id is null").drop("kept_id"))
-    order = Window.partitionBy("doc_id").orderBy(F.col("text").asc_nulls_last())
-    return joined.withColumn(rank, F.row_number().over(order)).where((F.col(rank) == 1) | F.col("doc_id").isNull()).drop(rank)
+    # Equal for rows with equal id and text only, and never null.
+    row_key = F.unhex(F.md5(F.concat_ws("|", F.col("doc_id").cast("string"), F.hex(text_key(F.col("text").cast("string"))))
+                            .cast("binary")))
+    kept = (_grouped(docs, row_key, **options).groupBy("root")
+            .agg(F.min(F.struct(F.col("id").isNull(), "id", "row_key")).alias("first")).select("first.row_key"))
+    key, rank = free_name(docs, "row_key"), free_name(docs, "rank")
+    kept = kept.withColumnRenamed("row_key", "kept_key")
+    joined = docs.withColumn(key, row_key).join(kept, F.col(key) == F.col("kept_key")).drop("kept_key")
+    order = Window.partitionBy(key).orderBy(F.lit(1))
+    return joined.withColumn(rank, F.row_number().over(order)).where(F.col(rank) == 1).drop(key, rank)
 
 
 def documents_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
