@@ -289,3 +289,27 @@ def chart_series(rows: DataFrame) -> DataFrame:
     power = rows.select("vessel_id", F.lit("power_by_speed").alias("series"), "ts",
                         F.col("speed_knots").alias("x"), F.col("power_watts").alias("y"))
     return by_time.unionByName(by_speed).unionByName(power)
+
+
+# Two charts side by side on 15 inches, at 300 dots an inch.
+CHART_WIDTH = 2250
+
+
+def efficiency_chart(rows: DataFrame, width: int = CHART_WIDTH) -> DataFrame:
+    """Per vessel, the line of efficiency over time, reduced to ``width`` pixel columns.
+
+    A column keeps its first, last, least and greatest point, which is all that a line drawn
+    through its points can show there. The result is bounded however long the history.
+    """
+    points = rows.where(F.col("in_subset")).select("vessel_id", "ts", "seq", "efficiency")
+    span = points.groupBy("vessel_id").agg(F.min("ts").alias("t0"), F.max("ts").alias("t1"))
+    since = F.timestamp_diff("MICROSECOND", F.col("t0"), F.col("ts"))
+    whole = F.timestamp_diff("MICROSECOND", F.col("t0"), F.col("t1"))
+    placed = points.join(span, "vessel_id").select("*", (since * width).alias("along"), whole.alias("whole"))
+    # Whole numbers, since a double can't tell neighbouring microseconds after a few months.
+    pixel = F.when(F.col("whole") > 0, F.least(F.expr("along div whole"), F.lit(width - 1)))
+    at = F.struct("ts", "seq")
+    return (placed.groupBy("vessel_id", F.coalesce(pixel, F.lit(0)).cast("int").alias("pixel"))
+            .agg(F.count(F.lit(1)).alias("points"), F.min("ts").alias("first_ts"), F.min_by("efficiency", at).alias("first_value"),
+                 F.max("ts").alias("last_ts"), F.max_by("efficiency", at).alias("last_value"),
+                 F.min("efficiency").alias("min_value"), F.max("efficiency").alias("max_value")))

@@ -105,26 +105,27 @@ def _report_unreadable(timestamps: DataFrame, out_dir: str) -> None:
      .write.mode("overwrite").parquet(f"{out_dir}/unreadable_timestamps"))
 
 
-def annotated_rows(lines: DataFrame, p: AnnotatedProfile = A.DEFAULT) -> DataFrame:
+def annotated_rows(lines: DataFrame, p: AnnotatedProfile = A.DEFAULT, admission: DataFrame | None = None) -> DataFrame:
     """Admitted, timestamp-readable lines with every annotated column and increment."""
-    return A.with_increments(A.row_metrics(L.typed_rows(lines), p), p, LOG_ORDER)
+    return A.with_increments(A.row_metrics(L.typed_rows(lines, admission_df=admission), p), p, LOG_ORDER)
 
 
-def annotated_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                  p: AnnotatedProfile = A.DEFAULT) -> DataFrame:
+def annotated_run(spark: SparkSession, tables_dir: str | None, out_dir: str | None = None,
+                  p: AnnotatedProfile = A.DEFAULT, lines: DataFrame | None = None) -> DataFrame:
     """The annotated analysis from raw log files to one summary row per vessel.
 
     Also writes, under ``out_dir`` (default: a fresh folder under the shared checkpoint
     folder), the rejected files with reasons, the vessels without usable files, the
     per-file count of unreadable timestamps, the annotated export, the efficiency curve
-    with range, and the quality counts.
+    with range, and the quality counts. ``lines`` takes the place of the folder's ``log_lines``,
+    for instance those that ``read_log_folders`` gives.
     """
     out_dir = out_dir or shared_dir(spark, "annotated_run")
-    lines = _lines(spark, tables_dir)
+    lines = _lines(spark, tables_dir) if lines is None else lines
     admission = _report_admission(lines, out_dir)
     _report_unreadable(L.timestamps(L.admitted_lines(lines, admission)), out_dir)
     # The annotated rows feed four outputs; compute them once.
-    rows = materialize(annotated_rows(lines, p), "annotated_rows")
+    rows = materialize(annotated_rows(lines, p, admission), "annotated_rows")
     sinks.write_export(A.with_meters(rows), f"{out_dir}/export", order=("_position",))
     curve = A.efficiency_curve(rows, p)
     (curve.join(A.theoretical_range(curve, p).select("vessel_id", "speed_bin", "bin_center", "range_nm"),
@@ -139,19 +140,21 @@ def motoring_rows_from_logs(lines: DataFrame, p: MotoringProfile = M.DEFAULT) ->
     return M.enriched(L.typed_rows(lines, require_admitted=False), p, LOG_ORDER)
 
 
-def motoring_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                 p: MotoringProfile = M.DEFAULT) -> DataFrame:
+def motoring_run(spark: SparkSession, tables_dir: str | None, out_dir: str | None = None,
+                 p: MotoringProfile = M.DEFAULT, lines: DataFrame | None = None) -> DataFrame:
     """The motoring analysis from raw log files to one row of report figures per vessel.
 
     Also writes, under ``out_dir`` (default: a fresh folder under the shared checkpoint
-    folder), the cleaning funnel and one text report per vessel.
+    folder), the cleaning funnel and one text report per vessel. ``lines`` takes the place of
+    the folder's ``log_lines``.
     """
     out_dir = out_dir or shared_dir(spark, "motoring_run")
-    lines = _lines(spark, tables_dir)
-    # The motoring rows feed the figures and the reports; compute them once.
-    rows = materialize(motoring_rows_from_logs(lines, p), "motoring_rows")
+    lines = _lines(spark, tables_dir) if lines is None else lines
+    # The typed rows feed the funnel and the motoring rows, those the figures and the reports.
+    typed = materialize(L.typed_rows(lines, require_admitted=False), "typed_rows")
+    rows = materialize(M.enriched(typed, p, LOG_ORDER), "motoring_rows")
     figures = M.report_figures(rows, p)
-    M.cleaning_funnel(L.typed_rows(lines, require_admitted=False), p) \
+    M.cleaning_funnel(typed, p) \
         .write.mode("overwrite").parquet(f"{out_dir}/cleaning_funnel")
     report.write_reports(report.reports(rows, p), f"{out_dir}/reports")
     return figures.select(*M.MOTORING_RUN_COLUMNS)

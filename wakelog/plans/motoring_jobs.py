@@ -139,6 +139,11 @@ def chart_series(spark: SparkSession, tables_dir: str, p: MotoringProfile = M.DE
     return M.chart_series(M.with_motion(_motoring(spark, tables_dir, p), p))
 
 
+def efficiency_chart(spark: SparkSession, tables_dir: str, p: MotoringProfile = M.DEFAULT) -> DataFrame:
+    """The chart of efficiency over time, at its printed width."""
+    return M.efficiency_chart(M.with_motion(_motoring(spark, tables_dir, p), p))
+
+
 def report_figures(spark: SparkSession, tables_dir: str, p: MotoringProfile = M.DEFAULT) -> DataFrame:
     """All per-vessel motoring report figures in one row."""
     return M.report_figures(_enriched(spark, tables_dir, p), p)

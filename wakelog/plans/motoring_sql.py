@@ -179,3 +179,14 @@ SELECT vessel_id, 'efficiency_by_speed', ts, speed_knots, efficiency FROM ({_MOT
 UNION ALL
 SELECT vessel_id, 'power_by_speed', ts, speed_knots, power_watts FROM ({_MOTION}) c
 """
+
+EFFICIENCY_CHART_SQL = f"""
+WITH points AS (SELECT vessel_id, seq, ts, efficiency FROM ({MOTORING_EFFICIENCY_SQL}) e WHERE in_subset),
+placed AS (
+  SELECT *, epoch_us(ts) - min(epoch_us(ts)) OVER v AS since, max(epoch_us(ts)) OVER v - min(epoch_us(ts)) OVER v AS whole
+  FROM points WINDOW v AS (PARTITION BY vessel_id))
+SELECT vessel_id, (CASE WHEN whole = 0 THEN 0 ELSE least(2250 * since // whole, 2249) END)::INTEGER AS pixel,
+  count(*) AS points, min(ts) AS first_ts, arg_min(efficiency, (ts, seq)) AS first_value,
+  max(ts) AS last_ts, arg_max(efficiency, (ts, seq)) AS last_value, min(efficiency) AS min_value, max(efficiency) AS max_value
+FROM placed GROUP BY ALL
+"""

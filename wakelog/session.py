@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,8 +21,12 @@ SESSION_DEFAULTS = {
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  app_name: str = "wakelog") -> SparkSession:
-    """Create or fetch a session with the defaults above."""
+                  app_name: str = "wakelog", checkpoint_dir: str | None = None) -> SparkSession:
+    """Create or fetch a session with the defaults above.
+
+    ``checkpoint_dir`` names the folder for intermediate results, which every executor must reach.
+    A folder that the cluster names in ``spark.checkpoint.dir`` takes its place.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -33,6 +36,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if checkpoint_dir:
+        ensure_checkpoint_dir(spark, checkpoint_dir)
     return spark
 
 
@@ -59,8 +64,6 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    os.makedirs(fallback, exist_ok=True)
-    spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
 

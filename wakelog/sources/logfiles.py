@@ -149,16 +149,18 @@ def lineage(lines: DataFrame) -> DataFrame:
         per_vessel.select("vessel_id", F.lit(None).cast("string").alias("source_file"), "rows"))
 
 
-def typed_rows(lines: DataFrame, require_admitted: bool = True) -> DataFrame:
+def typed_rows(lines: DataFrame, require_admitted: bool = True, admission_df: DataFrame | None = None) -> DataFrame:
     """Lines as typed telemetry: ts parsed, readings numeric, unreadable ts set aside.
 
     With ``require_admitted`` only admitted files are used (the annotated rule); otherwise
-    files need only name every required column (the motoring rule).
+    files need only name every required column (the motoring rule). ``admission_df`` saves
+    judging the files again.
     """
     if require_admitted:
-        use = admitted_lines(lines)
+        use = admitted_lines(lines, admission_df)
     else:
-        adm = admission(lines).where(F.size("missing_columns") == 0).select(*FILE_KEY)
+        required = F.array(*[F.lit(c) for c in REQUIRED_LOG_COLUMNS])
+        adm = headers(lines).where(F.size(F.array_except(required, "header")) == 0).select(*FILE_KEY)
         use = lines.join(adm, list(FILE_KEY), "left_semi")
     readings = [parse_number(cell(c)).alias(c) for c in SENSOR_CODES]
     return (cells(use)
