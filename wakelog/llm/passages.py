@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import ahocorasick
 import numpy as np
@@ -38,12 +38,18 @@ IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse among the numbers of 64 bits
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    found = np.full(n, base % (1 << 64), dtype=np.uint64)
+@lru_cache(maxsize=64)
+def _power_table(base: int, size: int) -> np.ndarray:
+    found = np.full(size, base, dtype=np.uint64)
     found[0] = 1
     return np.cumprod(found)
 
 
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers, from tables whose sizes double."""
+    return _power_table(base, 1 << max(12, (n - 1).bit_length()))[:n]
+
+
 def _mixed(hashes: np.ndarray) -> np.ndarray:
     hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
     return hashes ^ (hashes >> np.uint64(29))
@@ -56,7 +62,9 @@ def word_hashes(text: bytes) -> np.ndarray:
         cut = SPACE.search(text, at + BLOCK)
         end = cut.start() if cut else len(text)
         part = np.frombuffer(text, np.uint8, end - at, at)
-        edges = np.flatnonzero(np.diff(~IS_SPACE[part], prepend=False, append=False))
+        inside = np.zeros(len(part) + 2, dtype=bool)
+        np.logical_not(IS_SPACE[part], out=inside[1:-1])
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
         first, last = edges[::2], edges[1::2]
         sums = np.zeros(len(part) + 1, dtype=np.uint64)
         np.cumsum((part + np.uint64(1)) * _powers(BASE, len(part)), out=sums[1:])
@@ -83,8 +91,9 @@ def anchored_runs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     while span < WINDOW - PHRASE + 1:
         step = min(span, WINDOW - PHRASE + 1 - span)
         least, span = np.minimum(least[:-step], least[step:]), span + step
-    first = np.flatnonzero(np.diff(least, prepend=~least[:1]))
-    return first, np.diff(first, append=len(least)), phrases[(least[first] & low).astype(np.int64)]
+    edges = np.concatenate(([0], np.flatnonzero(least[1:] != least[:-1]) + 1, [len(least)]))
+    first = edges[:-1]
+    return first, np.diff(edges), phrases[(least[first] & low).astype(np.int64)]
 
 
 def _marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -135,26 +144,31 @@ def _stretches(batches: Iterator[pa.RecordBatch], recurring: np.ndarray, frequen
 
 
 def first_occurrences(stretches: pd.DataFrame) -> pd.DataFrame:
-    """Where the windows of a shard's stretches (words, id, twin, start) occur first."""
-    stretches = stretches.sort_values(["id", "twin", "start"])
+    """Where the windows of a shard's stretches (cell, words, id, twin, start) occur first."""
+    stretches = stretches.sort_values(["id", "twin", "start"]).drop_duplicates("words")
+    # No window occurs twice in a stretch, since all of them have one anchor. So where a cell's
+    # stretches are all alike, its windows first occur in the first of them.
+    alone = ~stretches["cell"].duplicated(keep=False)
+    rows = stretches[alone]
+    n = rows["words"].map(lambda words: words.count(b" ") + 2 - WINDOW).to_numpy(dtype=np.int64)
+    within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    whole = rows.loc[rows.index.repeat(n), ["id", "twin", "start"]]
+
+    rows = stretches[~alone]
     numbers: dict[bytes, int] = {}
-    texts = [tuple(numbers.setdefault(w, len(numbers)) for w in words.split(b" ")) for words in stretches["words"]]
+    texts = [tuple([numbers.setdefault(w, len(numbers)) for w in words.split(b" ")]) for words in rows["words"]]
     windows = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-    for row, text in enumerate(texts):
-        for at in range(len(text) - WINDOW + 1):
-            window = text[at:at + WINDOW]
-            if window not in windows:
-                windows.add_word(window, (row, at))
+    # From the last stretch to the first, so that a window keeps its first place.
+    for row in range(len(texts) - 1, -1, -1):
+        text = texts[row]
+        for at in range(len(text) - WINDOW, -1, -1):
+            windows.add_word(text[at:at + WINDOW], (row, at))
     windows.make_automaton()
-    rows, places = [], []
-    for row, text in enumerate(texts):
-        for end, seen_first in windows.iter(text):
-            at = end - WINDOW + 1
-            if seen_first == (row, at):
-                rows.append(row)
-                places.append(at)
-    found = stretches[["id", "twin", "start"]].iloc[rows]
-    return found.assign(start=found["start"] + np.array(places, dtype=np.int32))
+    firsts = [(row, end - WINDOW + 1) for row, text in enumerate(texts) for end, first in windows.iter(text)
+              if first == (row, end - WINDOW + 1)]
+    row, at = np.array(firsts, dtype=np.int64).reshape(-1, 2).T
+    mixed = rows[["id", "twin", "start"]].iloc[row]
+    return pd.concat([whole.assign(start=whole["start"] + within), mixed.assign(start=mixed["start"] + at)])
 
 
 def _without_repeats(batches: Iterator[pa.RecordBatch], recurring: np.ndarray) -> Iterator[pa.RecordBatch]:
