@@ -237,3 +237,13 @@ def test_mix_meets_targets_despite_very_long_documents(spark):
     mixed = mixing.mixed_documents(docs).groupBy("doc_id").count().toPandas().set_index("doc_id")["count"]
     times = (sizes["taken"] // sizes["size"]).set_axis(sizes["doc_id"])
     assert mixed.to_dict() == times[times > 0].to_dict()
+
+
+def test_names_used_inside_may_be_columns(spark):
+    names = ["text_key", "matches", "bad_key", "row", "gram", "hash", "n_hit", "found"]
+    docs = spark.createDataFrame([(1, " ".join("abcdefghijklmnop"), *names)], "doc_id long, text string, " + ", ".join(f"{n} string" for n in names))
+    items = spark.createDataFrame([(1, " ".join("abcdefghijklmno")), (2, "p")], "item_id long, text string")
+    found = decontamination.find_contamination(docs, items).first()
+    assert (found.text_key, found.matches, found.n_hit, found.item_ids) == ("text_key", "matches", 16, ["1", "2"])
+    assert decontamination.drop_contaminated(docs, items.limit(0)).first() == docs.first()
+    assert decontamination.drop_contaminated(docs, items).count() == 0
