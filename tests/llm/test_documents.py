@@ -240,10 +240,13 @@ def test_mix_meets_targets_despite_very_long_documents(spark):
 
 
 def test_names_used_inside_may_be_columns(spark):
-    names = ["text_key", "matches", "bad_key", "row", "gram", "hash", "n_hit", "found"]
+    names = ["text_key", "matches", "bad_key", "row", "gram", "hash", "n_hit", "found", "own_text_key", "found_text_key", "kept_key",
+             "row_key", "rank", "print", "root", "source"]
     docs = spark.createDataFrame([(1, " ".join("abcdefghijklmnop"), *names)], "doc_id long, text string, " + ", ".join(f"{n} string" for n in names))
     items = spark.createDataFrame([(1, " ".join("abcdefghijklmno")), (2, "p")], "item_id long, text string")
     found = decontamination.find_contamination(docs, items).first()
     assert (found.text_key, found.matches, found.n_hit, found.item_ids) == ("text_key", "matches", 16, ["1", "2"])
     assert decontamination.drop_contaminated(docs, items.limit(0)).first() == docs.first()
     assert decontamination.drop_contaminated(docs, items).count() == 0
+    for same in (secrets.redact_secrets(docs), simhash.keep_one_per_group(docs), secrets.find_secrets(docs).drop("secrets")):
+        assert same.first() == docs.first()

@@ -69,3 +69,10 @@ def test_documents_across_blocks_are_stitched(spark, tmp_path, block):
     got = token_scan.document_tokens(spark, str(tmp_path), 0, block_tokens=block).collect()
     assert sorted((r.file[-5:], r.doc_no, r.start, r.n_tokens) for r in got) == [
         ("a.bin", 0, 0, 2), ("a.bin", 1, 3, 0), ("a.bin", 2, 4, 5), ("b.bin", 0, 0, 4), ("d.bin", 0, 0, 0)]
+
+
+def test_broken_declarations_are_comments():
+    """Made-up pages."""
+    for broken in ("<![ x]>", "<![x[ y>", "<!x>", "<![>"):
+        assert [text for _, text in html_text.page_blocks(f"<p>a</p>{broken}<p>b")] == ["a", "b"], broken
+    assert [text for _, text in html_text.page_blocks("<p>a</p><![ x")] == ["a"]

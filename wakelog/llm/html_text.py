@@ -84,6 +84,14 @@ class BlockParser(HTMLParser):
                 del self.open[at:]
                 return
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Take a broken declaration like ``<![ x]>`` for a comment up to the next ">", as browsers do."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            end = self.rawdata.find(">", i)
+            return len(self.rawdata) if end < 0 else end + 1
+
     def handle_data(self, data: str) -> None:
         if not self.unseen:
             self.text.append(data)

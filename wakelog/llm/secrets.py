@@ -89,12 +89,11 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
         plain, lambda b: (b["start"] < s["stop"]) & (s["start"] < b["stop"])))
     listed = F.transform(F.array_sort(F.concat(plain, added)), lambda s: F.struct(
         s["kind"].alias("kind"), s["start"].alias("start"), s["stop"].alias("stop"), s["live"].alias("live")))
-    per_text = per_text.select("text_key", listed.alias("secrets"))
-
     docs = drop_named(docs, "secrets")
-    key = free_name(docs, "own_text_key")
+    key, found_key = free_name(docs, "own_text_key"), free_name(docs, "found_text_key")
+    per_text = per_text.select(F.col("text_key").alias(found_key), listed.alias("secrets"))
     none = F.array().cast("array<struct<kind:string,start:int,stop:int,live:boolean>>")
-    return (docs.withColumn(key, text_key(text)).join(per_text, F.col(key) == F.col("text_key"), "left")
+    return (docs.withColumn(key, text_key(text)).join(per_text, F.col(key) == F.col(found_key), "left")
             .select(*(F.col(quoted(c)) for c in docs.columns), F.coalesce("secrets", none).alias("secrets")))
 
 

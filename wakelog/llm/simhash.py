@@ -199,9 +199,9 @@ def keep_one_per_group(docs: DataFrame, **options) -> DataFrame:
                             .cast("binary")))
     kept = (_grouped(docs, row_key, **options).groupBy("root")
             .agg(F.min(F.struct(F.col("id").isNull(), "id", "row_key")).alias("first")).select("first.row_key"))
-    key, rank = free_name(docs, "row_key"), free_name(docs, "rank")
-    kept = kept.withColumnRenamed("row_key", "kept_key")
-    joined = docs.withColumn(key, row_key).join(kept, F.col(key) == F.col("kept_key")).drop("kept_key")
+    key, kept_key, rank = (free_name(docs, name) for name in ("row_key", "kept_key", "rank"))
+    kept = kept.withColumnRenamed("row_key", kept_key)
+    joined = docs.withColumn(key, row_key).join(kept, F.col(key) == F.col(kept_key)).drop(kept_key)
     order = Window.partitionBy(key).orderBy(F.lit(1))
     return joined.withColumn(rank, F.row_number().over(order)).where(F.col(rank) == 1).drop(key, rank)
 
