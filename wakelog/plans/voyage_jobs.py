@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wakelog.operators import annotated as A
+from wakelog.operators import tracks as T
 from wakelog.operators import voyages as V
 from wakelog.plans import annotated_jobs
-from wakelog.session import materialize
+from wakelog.session import materialize, shared_dir
 from wakelog.sources.tables import read_table, read_telemetry
 
 
@@ -41,3 +42,17 @@ def passage_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which planned routes a full battery covers, and the highest speed that still does."""
     return V.passage_plan(V.leg_distances(read_table(spark, tables_dir, "route_legs")),
                           annotated_jobs.theoretical_range(spark, tables_dir))
+
+
+def clean_track(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                rules: T.TrackRules = T.DEFAULT) -> DataFrame:
+    """Fixes, false fixes and distance of every vessel and day, false fixes left out.
+
+    Writes the cleaned track, one row per kept fix, under ``out_dir`` (default: a fresh folder
+    under the shared checkpoint folder).
+    """
+    out_dir = out_dir or shared_dir(spark, "clean_track")
+    judged = materialize(T.judged_fixes(A.with_validity(read_telemetry(spark, tables_dir)), rules), "judged_fixes")
+    (judged.where("kept").drop("kept").repartitionByRange("vessel_id", "ts").sortWithinPartitions("vessel_id", "ts", "seq")
+     .write.mode("overwrite").parquet(f"{out_dir}/track"))
+    return T.track_days(judged)
