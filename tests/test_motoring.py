@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same
+from test_long_geodesic import KNOWN
+from wakelog.operators.motoring import with_legs_and_gaps
 from wakelog.plans import motoring_jobs as J
 from wakelog.plans import motoring_sql as S
 
@@ -36,3 +38,13 @@ def test_funnel_adds_up(spark, sf001):
     for r in rows:
         assert r["n"] == r["count"]
         assert r["kept"] == (r["m"] or 0)
+
+
+def test_legs_are_exact_at_any_length(spark):
+    rows = [(k, n, ts, float(lat), float(lon)) for k, (ends, _) in enumerate(KNOWN)
+            for n, (ts, lat, lon) in enumerate((("2024-01-01 10:00:00", *ends[:2]), ("2024-01-03 10:00:00", *ends[2:])))]
+    df = spark.createDataFrame(rows, "vessel_id long, seq long, ts string, gps_lat double, gps_lon double")
+    legs = with_legs_and_gaps(df.withColumn("ts", F.col("ts").cast("timestamp_ntz")).withColumn("moving", F.lit(True)))
+    got = {(r.vessel_id, r.seq): r.distance_nm for r in legs.collect()}
+    assert [got[k, 0] for k in range(len(KNOWN))] == [0.0] * len(KNOWN)
+    assert [got[k, 1] for k in range(len(KNOWN))] == pytest.approx([nm for _, nm in KNOWN], abs=6e-6)

@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 
 from wakelog.config import MS_TO_KNOTS, SPEED_BANDS, MotoringProfile
 from wakelog.functions.geodesy import with_geodesic_nm
+from wakelog.functions.long_geodesic import geodesic_nm
 from wakelog.operators.history import CHUNK, carry_in, previous_value, with_chunk
 
 DEFAULT = MotoringProfile()
 ORDER = ("ts", "seq")
 KEY = ("vessel_id",)
 US_PER_S = 1_000_000
+# Beyond this length the column expressions' fixed number of iterations may not settle.
+FAR_LEG_NM = 3000.0
 
 STAGES = ("gps", "electrical", "speed", "charging", "low_draw", "power", "kept")
 
@@ -90,7 +93,11 @@ def with_legs_and_gaps(rows: DataFrame, p: MotoringProfile = DEFAULT,
             .withColumn("_prev", previous_value(prev, "_carried", KEY, order))
             .withColumn("_plat", F.col("_prev.lat"))
             .withColumn("_plon", F.col("_prev.lon")))
-    rows = with_geodesic_nm(rows, "_plat", "_plon", "gps_lat", "gps_lon", "_leg")
+    rows = with_geodesic_nm(rows, "_plat", "_plon", "gps_lat", "gps_lon", "_near_leg")
+    # Only far legs carry positions to the exact method, so the others cost it nothing.
+    far = F.col("_near_leg") > FAR_LEG_NM
+    ends = [F.when(far, F.col(c)) for c in ("_plat", "_plon", "gps_lat", "gps_lon")]
+    rows = rows.withColumn("_leg", F.coalesce(geodesic_nm(*ends), "_near_leg")).drop("_near_leg")
     dt_us = F.timestamp_diff("MICROSECOND", F.col("_prev.ts"), F.col("ts"))
     max_gap_us = int(p.max_gap_s * US_PER_S)
     return (rows
