@@ -15,12 +15,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakelog.config import MS_TO_KNOTS, AnnotatedProfile
 from wakelog.functions.geodesy import with_geodesic_nm
-from wakelog.operators.history import (CHUNK, carry_in, chunk_window, previous_value,
+from wakelog.operators.history import (CHUNK, carry_over, chunk_ends, chunk_window, previous_value,
                                       running_sums, with_chunk)
 
 DEFAULT = AnnotatedProfile()
@@ -89,8 +89,25 @@ def row_metrics(df: DataFrame, p: AnnotatedProfile = DEFAULT) -> DataFrame:
     return with_engine(with_speed_knots(with_validity(df, p), p), p)
 
 
+def _previous_row() -> Column:
+    return F.struct(F.col("ts").alias("ts"), F.col("engine_on").alias("on"), F.col("engine_idling").alias("idle"))
+
+
+def _fix() -> Column:
+    return F.struct(F.col("gps_lat").alias("lat"), F.col("gps_lon").alias("lon"))
+
+
+CARRIED = ("_carried_row", "_carried_fix")
+
+
+def day_ends(rows: DataFrame, order: Sequence[str] = ORDER) -> DataFrame:
+    """What later days need to know of each vessel-day: its last row and its last valid fix."""
+    return chunk_ends(with_chunk(rows), KEY, list(order), {
+        "_carried_row": (_previous_row(), None), "_carried_fix": (_fix(), F.col("valid_gps"))})
+
+
 def with_increments(rows: DataFrame, p: AnnotatedProfile = DEFAULT,
-                    order: Sequence[str] = ORDER) -> DataFrame:
+                    order: Sequence[str] = ORDER, ends: DataFrame | None = None) -> DataFrame:
     """Add the per-row increments of the sequential meters.
 
     ``distance_nm``: geodesic leg from the vessel's previous valid fix, 0 on rows without a
@@ -98,16 +115,12 @@ def with_increments(rows: DataFrame, p: AnnotatedProfile = DEFAULT,
     ``engine_us`` / ``idle_us``: microseconds from the row directly before, when both rows
     are on (and idling) and ``0 < dt <= max_interval_s``; otherwise 0.
     Needs ``row_metrics``; adds the chunk column ``log_date`` and the in-day position.
+    ``rows`` may be only some days of a history, if ``ends`` gives the ``day_ends`` of all.
     """
     order = list(order)
     rows = with_chunk(rows)
-    prev_row = F.struct(F.col("ts").alias("ts"), F.col("engine_on").alias("on"),
-                        F.col("engine_idling").alias("idle"))
-    fix = F.struct(F.col("gps_lat").alias("lat"), F.col("gps_lon").alias("lon"))
-    carried = carry_in(rows, KEY, order, {
-        "_carried_row": (prev_row, None),
-        "_carried_fix": (fix, F.col("valid_gps")),
-    })
+    prev_row, fix = _previous_row(), _fix()
+    carried = carry_over(day_ends(rows, order) if ends is None else ends, KEY, CARRIED)
     rows = rows.join(carried, [*KEY, CHUNK], "left")
     rows = (rows
             .withColumn(POSITION, F.row_number().over(chunk_window(KEY, order)))

@@ -37,6 +37,27 @@ def chunk_window(part: Sequence[str], order: Sequence[str], chunk: str = CHUNK):
     return Window.partitionBy(*part, chunk).orderBy(*order)
 
 
+def chunk_ends(df: DataFrame, part: Sequence[str], order: Sequence[str],
+               carries: Mapping[str, tuple[Column, Column | None]], chunk: str = CHUNK) -> DataFrame:
+    """Per ``(part, chunk)``: for each carry, the value at the chunk's last row that meets its condition."""
+    order_key = F.struct(*[F.col(c) for c in order])
+    aggs = []
+    for name, (value, cond) in carries.items():
+        key = order_key if cond is None else F.when(cond, order_key)
+        aggs.append(F.max_by(F.struct(value.alias("v")), key).alias(name))
+    return df.groupBy(*part, chunk).agg(*aggs)
+
+
+def carry_over(ends: DataFrame, part: Sequence[str], names: Sequence[str], chunk: str = CHUNK) -> DataFrame:
+    """Per chunk of ``chunk_ends``, the latest value of earlier chunks, null if there is none."""
+    earlier = (Window.partitionBy(*part).orderBy(chunk)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    return ends.select(
+        *part, chunk,
+        *[F.last(F.col(name), ignorenulls=True).over(earlier)["v"].alias(name)
+          for name in names])
+
+
 def carry_in(df: DataFrame, part: Sequence[str], order: Sequence[str],
              carries: Mapping[str, tuple[Column, Column | None]],
              chunk: str = CHUNK) -> DataFrame:
@@ -47,18 +68,7 @@ def carry_in(df: DataFrame, part: Sequence[str], order: Sequence[str],
     the condition is None). The result has one row per chunk present in ``df``; a carry
     is null when no earlier row qualifies.
     """
-    order_key = F.struct(*[F.col(c) for c in order])
-    aggs = []
-    for name, (value, cond) in carries.items():
-        key = order_key if cond is None else F.when(cond, order_key)
-        aggs.append(F.max_by(F.struct(value.alias("v")), key).alias(name))
-    per_chunk = df.groupBy(*part, chunk).agg(*aggs)
-    earlier = (Window.partitionBy(*part).orderBy(chunk)
-               .rowsBetween(Window.unboundedPreceding, -1))
-    return per_chunk.select(
-        *part, chunk,
-        *[F.last(F.col(name), ignorenulls=True).over(earlier)["v"].alias(name)
-          for name in carries])
+    return carry_over(chunk_ends(df, part, order, carries, chunk), part, list(carries), chunk)
 
 
 def previous_value(value: Column, carried: str, part: Sequence[str], order: Sequence[str],

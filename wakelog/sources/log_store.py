@@ -21,11 +21,12 @@ ROW_COLUMNS = ("vessel_id", "source_file", "line_no", "ts", "soc", "voltage", "c
                "gps_lat", "gps_lon", "gps_speed")
 ROWS_SCHEMA = ("source_file string, line_no int, ts timestamp_ntz, soc double, voltage double, current double, "
                "gps_lat double, gps_lon double, gps_speed double, load_id string, vessel_id bigint, log_date date")
+DAYS_SCHEMA = "vessel_id bigint, source_file string, log_date date, load_id string"
 UNREADABLE_SCHEMA = "vessel_id bigint, source_file string, line_no int, load_id string"
 
 
 class LogStore:
-    """The tables ``rows`` (by load, vessel and day), ``unreadable`` and ``ledger`` under ``path``."""
+    """The tables ``rows`` (by load, vessel and day), ``days`` of each file, ``unreadable`` and ``ledger`` under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -39,6 +40,8 @@ class LogStore:
         (readable.select(*ROW_COLUMNS, F.to_date("ts").alias("log_date"))
          .repartition("vessel_id", "log_date").write.partitionBy("vessel_id", "log_date")
          .parquet(f"{self.path}/rows/load_id={load_id}"))
+        (self.spark.read.schema(ROWS_SCHEMA).parquet(f"{self.path}/rows").where(F.col("load_id") == load_id)
+         .select(*L.FILE_KEY, "log_date").distinct().write.parquet(f"{self.path}/days/load_id={load_id}"))
         where = f"{self.path}/unreadable/load_id={load_id}"
         (L.timestamps(L.admitted_lines(lines, files)).where(~F.col("ts_ok"))
          .select(*L.FILE_KEY, "line_no").write.parquet(where))
@@ -65,14 +68,27 @@ class LogStore:
     def rejected_files(self) -> DataFrame:
         return self.files().where(~F.col("admitted"))
 
-    def rows(self) -> DataFrame:
-        """The typed telemetry of all files as last loaded."""
-        return self._current("rows", ROWS_SCHEMA).select(*ROW_COLUMNS)
+    def rows(self, days: DataFrame | None = None) -> DataFrame:
+        """The typed telemetry of all files as last loaded, or only that of some vessels' ``days``."""
+        rows = self._current("rows", ROWS_SCHEMA)
+        if days is not None:
+            rows = rows.join(days, ["vessel_id", "log_date"], "left_semi")
+        return rows.select(*ROW_COLUMNS)
 
     def unreadable_lines(self) -> DataFrame:
         """Lines of admitted files that were set aside since their timestamp can't be read."""
         return self._current("unreadable", UNREADABLE_SCHEMA).select(*L.FILE_KEY, "line_no")
 
+    def loads(self) -> DataFrame:
+        """The ids of all finished loads."""
+        return self._ledger().select("load_id").distinct()
+
+    def days_of_loads(self, loads: DataFrame) -> DataFrame:
+        """Vessels and days that the files of these loads cover now or once covered."""
+        files = self._ledger().join(loads, "load_id", "left_semi").select(*L.FILE_KEY).distinct()
+        return (self.spark.read.schema(DAYS_SCHEMA).parquet(f"{self.path}/days")
+                .join(files, list(L.FILE_KEY), "left_semi").select("vessel_id", "log_date").distinct())
+
     def _current(self, table: str, schema: str) -> DataFrame:
         newest = self.files().where("admitted").select(*L.FILE_KEY, "load_id")
         return (self.spark.read.schema(schema).parquet(f"{self.path}/{table}")
