@@ -26,6 +26,18 @@ def test_embedding_links_equal_all_pairs(spark):
     assert got[0].recall >= 0.9
 
 
+def test_only_vectors_with_near_duplicates_are_compared(spark):
+    draw = np.random.default_rng(4)
+    units = draw.normal(size=(3000, 64))
+    units[2900:] = units[:100] + draw.normal(size=(100, 64)) * 0.15
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    rows = spark.createDataFrame([(k, "64 1", v.tolist()) for k, v in enumerate(units)], "node long, part string, unit array<double>")
+    family = {r.node: r.family for r in embedding_dedup.families(rows, 0.98).collect()}
+    pairs = [k for k in range(100) if units[k] @ units[2900 + k] >= 0.98]
+    assert len(pairs) > 50 and all(family[k] == family[2900 + k] for k in pairs)
+    assert len(family) < 1000
+
+
 def test_crf_extracts_the_article():
     model = html_text.default_model()
     html = """<html><head><title>no</title><style>p{}</style></head><body><nav><a href=/>Home</a></nav>

@@ -1,21 +1,26 @@
-"""Near-duplicate embeddings of equal label, found with a robust-pruned graph.
-
-Vectors are dealt into overlapping shards around sampled centres. In each shard a flat graph
-links every vector to neighbours in different directions: a candidate is pruned when a kept
-one is clearly closer to it. The adjacency lists of all shards are united. A search then
-walks greedily from a shard's medoids towards each vector and widens over all neighbours
-within the wanted similarity. Every link is verified by its cosine in double precision, and
-the recall is audited against brute force on a sample.
+"""Near-duplicate embeddings of equal label, found with robust-pruned graphs.
+
+Most vectors have no near-duplicate. Vectors first get short codes, the random directions they
+are closest to; only the codes travel to find out who shares one. Vectors that share codes,
+directly or through others, are a family, and families are dealt into shards of bounded size.
+In each shard a flat graph links every vector to neighbours in different directions: a
+candidate is pruned when a kept one is clearly closer to it. A search walks greedily from the
+shard's medoids towards each vector and widens over all neighbours within the wanted
+similarity. Every link is verified by its cosine in double precision, and the recall is
+audited against brute force on a sample.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakelog.llm.common import connected_components, read, spread_pairs
@@ -24,31 +29,78 @@ from wakelog.session import materialize
 
 MIN_COSINE = 0.98
 SHARD = 1024
-# Centres are sampled vectors, at most so many in all: their table has a fixed size bound.
-MAX_CENTRES = 4096
-OVERLAP = 0.1
+# A code names the closest of so many random directions and their opposites, several times over.
+DIRECTIONS = 64
+# A pair just at the wanted similarity shares no code at most this often.
+MISSED = 0.001
+# Codes are so long that a vector shares one with fewer unrelated vectors than this, on average.
+STRANGERS = 0.2
+MAX_LENGTH = 5
 POOL, RANDOM, DEGREE, ALPHA = 48, 16, 20, 1.2
 LINKS_BACK = 8
 BEAM, MEDOIDS, SLACK = 32, 4, 0.02
-AUDITED = 256
-CELL = ["shard", "cell_a", "cell_b"]
+SAMPLED, AUDITED = 1000, 256
+CELL = ["part", "shard", "cell_a", "cell_b"]
+
+
+def code_sizes(sample: np.ndarray, vectors: int, min_cosine: float) -> tuple[int, int]:
+    """How many codes each of so many vectors needs, and how many directions each code names.
+
+    Longer codes are shared by fewer unrelated vectors, but also by fewer similar ones, so
+    that more of them are needed. The sample tells how similar unrelated vectors are; only the
+    amount of work depends on it.
+    """
+    draw = np.random.default_rng(3)
+    one, other = draw.normal(size=(2, 20_000, DIRECTIONS))
+    grid = np.append(np.arange(0, min_cosine, 0.05), min_cosine)
+    same = np.array([np.mean(_closest(one) == _closest(c * one + math.sqrt(1 - c * c) * other)) for c in grid])
+    cosine = (sample @ sample.T)[np.triu_indices(len(sample), 1)]
+    unrelated = np.interp(cosine[cosine < min_cosine], grid, same)
+    for length in range(1, MAX_LENGTH + 1):
+        codes = math.ceil(math.log(MISSED) / math.log1p(-min(same[-1] ** length, 1 - 1e-9)))
+        if not len(unrelated) or codes * vectors * np.mean(unrelated ** length) <= STRANGERS:
+            break
+    return codes, length
+
+
+def _closest(along: np.ndarray) -> np.ndarray:
+    """The direction each row lies closest to, given its extent along all; opposites count apart."""
+    best = np.abs(along).argmax(axis=1)
+    return 2 * best + (along[np.arange(len(along)), best] < 0)
 
 
-def prune(vectors: np.ndarray, seed: int = 1) -> np.ndarray:
+def _codes(batches: Iterator[pa.RecordBatch], codes: int, length: int) -> Iterator[pa.RecordBatch]:
+    """The codes of each different vector of a batch (node, part_key, unit)."""
+    for batch in batches:
+        node, first = np.unique(batch.column(0).to_numpy(), return_index=True)
+        part_key, units = batch.column(1).to_numpy()[first], batch.column(2).take(pa.array(first))
+        sizes = pc.list_value_length(units).to_numpy(zero_copy_only=False)
+        for size in np.unique(sizes):
+            at = np.flatnonzero(sizes == size)
+            vectors = units.take(pa.array(at)).flatten().to_numpy().reshape(-1, size).astype(np.float32)
+            draw = np.random.default_rng(int(size))
+            found = np.zeros((len(at), codes), dtype=np.int64)
+            for k in range(codes):
+                for _ in range(length):
+                    directions = draw.standard_normal((size, DIRECTIONS), dtype=np.float32)
+                    found[:, k] = found[:, k] * 2 * DIRECTIONS + _closest(vectors @ directions)
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * codes), pa.array(found.ravel()))
+            yield pa.RecordBatch.from_arrays([pa.array(node[at]), pa.array(part_key[at]), lists], names=["node", "part_key", "codes"])
+
+
+def prune(cosine: np.ndarray, seed: int = 1) -> np.ndarray:
     """Neighbours of each vector, at most DEGREE, padded with the vector itself.
 
-    The candidates are its most similar vectors and some random ones, which keep distant
-    groups connected. From the nearest on, each is kept unless a kept one is ALPHA times
-    closer to it than the vector is.
+    ``cosine`` has the similarity of every two vectors. The candidates are a vector's most
+    similar ones and some random ones, which keep distant groups connected. From the nearest
+    on, each is kept unless a kept one is ALPHA times closer to it than the vector is.
     """
-    n = len(vectors)
+    n = len(cosine)
     pool = min(POOL, n)
-    near = np.empty((n, pool), dtype=np.int64)
-    for at in range(0, n, 512):
-        near[at:at + 512] = np.argpartition(-(vectors[at:at + 512] @ vectors.T), pool - 1, axis=1)[:, :pool]
+    near = np.argpartition(-cosine, pool - 1, axis=1)[:, :pool]
     candidates = np.hstack([near, np.random.default_rng(seed).integers(0, n, (n, RANDOM))])
     rows = np.arange(n)[:, None]
-    away = 1 - np.einsum("id,ijd->ij", vectors, vectors[candidates])
+    away = 1 - cosine[rows, candidates]
     order = np.argsort(away, axis=1)
     candidates, away = candidates[rows, order], away[rows, order]
     alive = candidates != rows
@@ -59,17 +111,17 @@ def prune(vectors: np.ndarray, seed: int = 1) -> np.ndarray:
             break
         pick = candidates[rows[:, 0], alive.argmax(axis=1)]
         kept[some, k] = pick[some]
-        between = 1 - np.einsum("id,ijd->ij", vectors[pick], vectors[candidates])
+        between = 1 - cosine[pick[:, None], candidates]
         alive &= (candidates != pick[:, None]) & (ALPHA * between > away)
     return kept
 
 
-def greedy_search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray) -> np.ndarray:
+def greedy_search(cosine: np.ndarray, graph: np.ndarray, queries: np.ndarray) -> np.ndarray:
     """The best nodes met on greedy walks from the medoids towards each query."""
-    n, rows = len(vectors), np.arange(len(queries))[:, None]
-    middle = np.argsort(-(vectors @ vectors.mean(axis=0)))[:MEDOIDS]
+    n, rows = len(cosine), np.arange(len(queries))[:, None]
+    middle = np.argsort(-cosine.sum(axis=0))[:MEDOIDS]
     beam = np.repeat(middle[None, :], len(queries), axis=0)
-    score = vectors[queries] @ vectors[middle].T
+    score = cosine[queries[:, None], middle]
     done = np.zeros(beam.shape, dtype=bool)
     seen = np.zeros((len(queries), n), dtype=bool)
     seen[:, middle] = True
@@ -79,7 +131,7 @@ def greedy_search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray) -
         found = graph[beam[rows[:, 0], pick]]
         new = ~seen[rows, found]
         seen[rows, found] = True
-        close = np.where(new, np.einsum("id,ijd->ij", vectors[queries], vectors[found]), -2)
+        close = np.where(new, cosine[queries[:, None], found], -2)
         beam, score = np.hstack([beam, found]), np.hstack([score, close])
         done = np.hstack([done, ~new])
         order = np.argsort(-score, axis=1, kind="stable")[:, :BEAM]
@@ -87,17 +139,17 @@ def greedy_search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray) -
     return beam
 
 
-def links_in_range(vectors: np.ndarray, graph: np.ndarray, min_cosine: float) -> np.ndarray:
-    """A matrix of the pairs found with at least this cosine."""
-    n = len(vectors)
+def links_in_range(cosine: np.ndarray, graph: np.ndarray, leads_to: np.ndarray, min_cosine: float) -> np.ndarray:
+    """A matrix of the pairs found with at least this cosine.
+
+    ``leads_to`` is the graph as a matrix. Widening multiplies reached nodes with it, which takes
+    the same memory however many neighbours a dense group has in range.
+    """
+    n = len(cosine)
     linked = np.zeros((n, n), dtype=bool)
-    # Widening multiplies reached nodes with this matrix, which takes the same memory however
-    # many neighbours a dense group has in range.
-    leads_to = np.zeros((n, n), dtype=np.float32)
-    leads_to[np.arange(n)[:, None], graph] = 1
     for at in range(0, n, 256):
         queries = np.arange(at, min(n, at + 256))
-        beam = greedy_search(vectors, graph, queries)
+        beam = greedy_search(cosine, graph, queries)
         seen = np.zeros((len(queries), n), dtype=bool)
         new = seen.copy()
         new[np.arange(len(queries))[:, None], beam] = True
@@ -105,9 +157,8 @@ def links_in_range(vectors: np.ndarray, graph: np.ndarray, min_cosine: float) ->
         while new.any():
             seen |= new
             query, node = np.nonzero(new)
-            cosine = np.concatenate([np.einsum("id,id->i", vectors[queries[query[k:k + 50_000]]], vectors[node[k:k + 50_000]])
-                                     for k in range(0, len(query), 50_000)])
-            hit, near = cosine >= min_cosine, cosine >= min_cosine - SLACK
+            found = cosine[queries[query], node]
+            hit, near = found >= min_cosine, found >= min_cosine - SLACK
             linked[queries[query[hit]], node[hit]] = True
             reached = np.zeros(new.shape, dtype=np.float32)
             reached[query[near], node[near]] = 1
@@ -117,67 +168,28 @@ def links_in_range(vectors: np.ndarray, graph: np.ndarray, min_cosine: float) ->
     return linked
 
 
-def _assign(parts: Iterator[pd.DataFrame], centres: dict[str, tuple[int, np.ndarray]]) -> Iterator[pd.DataFrame]:
-    """The shards of each vector: those of its nearest centre and of all nearly as near."""
-    for part in parts:
-        shards = [[] for _ in range(len(part))]
-        for group, at in part.groupby("part").indices.items():
-            if group in centres:
-                first, table = centres[group]
-                close = np.stack(part["unit"].to_numpy()[at]) @ table.T
-                for i, row in zip(at, close >= close.max(axis=1, keepdims=True) - OVERLAP):
-                    shards[i] = [f"{first + k}" for k in np.flatnonzero(row)]
-            else:
-                for i in at:
-                    shards[i] = [f"all {group}"]
-        yield part.assign(shards=shards)
-
-
-def _build(cell: pd.DataFrame) -> pd.DataFrame:
-    """Links to the neighbours of each vector, and back to it from the nearest of them.
-
-    Without the links back, a vector at the rim of a dense group could have none leading to it.
-    """
-    node = cell["node"].to_numpy()
-    near = prune(np.stack(cell["unit"].to_numpy()))
-    back = near[:, :LINKS_BACK]
-    return pd.DataFrame({"node": np.concatenate([np.repeat(node, near.shape[1]), node[back.ravel()]]),
-                         "near": np.concatenate([node[near.ravel()], np.repeat(node, back.shape[1])])}
-                        ).query("node != near").drop_duplicates()
-
-
-def _search(cell: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
-    """Number of links and a linked node for each of a shard's vectors.
-
-    A pair that meets in several shards counts in the first of them only.
-    """
+def _links(cell: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
+    """Number of links and a linked node for each of a cell's vectors."""
     cell = cell.sort_values("node", ignore_index=True)
     node, n = cell["node"].to_numpy(), len(cell)
     vectors = np.stack(cell["unit"].to_numpy())
-    lists = [np.zeros(0, dtype=np.int64) if near is None else near for near in cell["near"]]
-    degree = max(1, *map(len, lists))
-    graph = np.repeat(np.arange(n)[:, None], degree, axis=1)
-    for i, near in enumerate(lists):
-        at = np.minimum(np.searchsorted(node, near), n - 1)
-        at = at[node[at] == near]
-        graph[i, :len(at)] = at
-    linked = links_in_range(vectors, graph, min_cosine)
+    cosine = vectors @ vectors.T
+    near = prune(cosine)
+    # Without links back from the nearest neighbours, a vector at the rim of a dense group
+    # could have none leading to it.
+    leads_to = np.zeros((n, n), dtype=np.float32)
+    leads_to[np.arange(n)[:, None], near] = 1
+    leads_to[near[:, :LINKS_BACK], np.arange(n)[:, None]] = 1
+    linked = links_in_range(cosine, near, leads_to, min_cosine)
     if cell["cell_a"][0] != cell["cell_b"][0]:
         chunk = cell["chunk"].to_numpy()
         linked &= chunk[:, None] != chunk[None, :]
-    here = cell["shard"][0]
-    names = sorted({s for shards in cell["shards"] for s in shards if s < here})
-    copies = cell["copies"].to_numpy()
-    counted = linked.copy()
-    for name in names:
-        also = np.array([name in shards for shards in cell["shards"]])
-        counted[np.ix_(also, also)] = False
     root = np.arange(n)
     for i in range(n):
         others = np.flatnonzero(linked[i, i + 1:]) + i + 1
         others = others[root[others] != root[i]]
         join_groups(root, np.full(len(others), i), others)
-    return pd.DataFrame({"node": node, "links": counted @ copies, "root": node[root]})
+    return pd.DataFrame({"node": node, "links": linked @ cell["copies"].to_numpy(), "root": node[root]})
 
 
 def _true_links(parts: Iterator[pd.DataFrame], sample: pd.DataFrame, min_cosine: float) -> Iterator[pd.DataFrame]:
@@ -188,7 +200,26 @@ def _true_links(parts: Iterator[pd.DataFrame], sample: pd.DataFrame, min_cosine:
             if len(asked):
                 close = np.stack(asked["unit"].to_numpy()) @ np.stack(part["unit"].to_numpy()[at]).T >= min_cosine
                 close &= asked["node"].to_numpy()[:, None] != part["node"].to_numpy()[at][None, :]
-                yield pd.DataFrame({"node": asked["node"].to_numpy(), "true_links": close @ part["copies"].to_numpy()[at]})
+                yield pd.DataFrame({"node": asked["node"].to_numpy(), "true_links": close.sum(axis=1)})
+
+
+def families(rows: DataFrame, min_cosine: float) -> DataFrame:
+    """Vectors that may have links (node, family), from rows (node, part, unit).
+
+    Linked vectors are of one family, but for the few pairs that share no code.
+    """
+    largest = rows.groupBy("part").count().orderBy(F.desc("count")).first()
+    if largest is None:
+        return rows.select("node", F.col("node").alias("family"))
+    some = rows.where(F.col("part") == largest["part"]).select("unit").orderBy(F.xxhash64("node")).limit(SAMPLED).collect()
+    codes, length = code_sizes(np.array([r.unit for r in some]), largest["count"], min_cosine)
+    shared = (rows.select("node", F.xxhash64("part").alias("part_key"), "unit")
+              .mapInArrow(partial(_codes, codes=codes, length=length), "node long, part_key long, codes array<long>")
+              .select("node", "part_key", F.posexplode("codes").alias("number", "code"))
+              .select("node", F.xxhash64("part_key", "number", "code").alias("code")))
+    first = F.min("node").over(Window.partitionBy("code"))
+    edges = shared.select(F.col("node").alias("a"), first.alias("b"))
+    return connected_components(edges).withColumnRenamed("root", "family")
 
 
 def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
@@ -205,53 +236,50 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
     usable = (F.col("label").isNotNull() & F.col("norm").isNotNull() & (F.col("norm") > 0)
               & ~F.isnan("norm") & (F.col("norm") < float("inf")))
-    rows = materialize(wide.withColumn("norm", norm).select(
+    # Vectors are read again where they are needed: they are most of the data, and few have links.
+    rows = wide.withColumn("norm", norm).select(
         "vec_id", F.when(usable, F.concat_ws(" ", F.size("v"), "label")).alias("part"),
-        F.when(usable, F.transform("v", lambda x: x / F.col("norm"))).alias("unit")), "units")
-    nodes = materialize(
-        rows.where("part is not null").groupBy("part", "unit")
-        .agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
-        .withColumn("node", F.monotonically_increasing_id()), "nodes")
-
-    n = nodes.count()
-    wanted = min(MAX_CENTRES, n // SHARD)
-    centres, first = {}, 0
-    picked = (nodes.where(F.pmod(F.xxhash64("node"), F.lit(max(1, n))) < wanted).select("part", "unit")
-              .limit(2 * MAX_CENTRES).toPandas())
-    for group, some in picked.groupby("part"):
-        table: list[np.ndarray] = []
-        for unit in some["unit"]:  # one centre for a dense group is enough
-            if not table or (np.stack(table) @ unit).max() < 0.8:
-                table.append(unit)
-        centres[group] = (first, np.stack(table))
-        first += len(table)
-    sharded = nodes.mapInPandas(
-        partial(_assign, centres=centres),
-        "part string, unit array<double>, first_id long, copies long, node long, shards array<string>")
-    members = spread_pairs(sharded.select("node", "unit", "copies", "shards", F.explode("shards").alias("shard")), ["shard"], "node", SHARD)
-    members = materialize(members, "shards")
-    lists = members.select("node", "unit", *CELL).groupBy(*CELL).applyInPandas(_build, "node long, near long")
-    united = lists.groupBy("node").agg(F.collect_set("near").alias("near"))
-    found = materialize(
-        members.join(united, "node", "left").groupBy(*CELL)
-        .applyInPandas(lambda cell: _search(cell, min_cosine), "node long, links long, root long"), "links")
+        F.when(usable, F.transform("v", lambda x: x / F.col("norm"))).alias("unit"))
+    rows = rows.withColumn("node", F.when(F.col("part").isNotNull(), F.xxhash64("part", "unit")))
+    known = rows.where("part is not null")
+
+    members = materialize(
+        known.join(families(known, min_cosine), "node").groupBy("node")
+        .agg(F.first("part").alias("part"), F.first("family").alias("family"), F.first("unit").alias("unit"),
+             F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies")), "members")
+    # Small families share a shard; a large one has its own, which is cut into cells.
+    sizes = members.groupBy("part", "family").agg(F.count(F.lit(1)).alias("size"))
+    small = sizes.where(F.col("size") <= SHARD // 2)
+    shards = small.groupBy("part").agg(F.ceil(F.sum("size") / (SHARD // 2)).alias("shards"))
+    shard = F.when(F.col("size") <= SHARD // 2, F.concat_ws(" ", F.lit("of"), F.pmod(F.xxhash64("family"), F.col("shards"))))
+    dealt = sizes.join(shards, "part", "left").select("part", "family", F.coalesce(shard, F.col("family").cast("string")).alias("shard"))
+    cells = spread_pairs(members.join(dealt, ["part", "family"]).select("node", "unit", "copies", "part", "shard"),
+                         ["part", "shard"], "node", SHARD)
+    found = materialize(cells.groupBy(*CELL).applyInPandas(
+        lambda cell: _links(cell, min_cosine), "node long, links long, root long"), "links")
 
     groups = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    smallest = (groups.join(nodes.select("node", "first_id"), "node").groupBy("root").agg(F.min("first_id").alias("group_id")))
+    smallest = groups.join(members.select("node", "first_id"), "node").groupBy("root").agg(F.min("first_id").alias("group_id"))
     totals = found.groupBy("node").agg(F.sum("links").alias("links"))
-    nodes_out = (nodes.join(groups.join(smallest, "root").select("node", "group_id"), "node", "left").join(totals, "node", "left")
-                 .select("node", "part", "unit", "copies", F.coalesce("group_id", "first_id").alias("component_id"),
-                         F.coalesce("links", F.lit(0)).alias("others")))
-    sample = nodes.orderBy(F.xxhash64("node")).limit(AUDITED).select("node", "part", "unit").toPandas()
-    audit = (nodes.mapInPandas(partial(_true_links, sample=sample, min_cosine=min_cosine), "node long, true_links long")
+    linked = totals.join(groups.join(smallest, "root").select("node", "group_id"), "node", "left")
+    copied = (known.groupBy("node").agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
+              .where("copies > 1"))
+    facts = copied.join(linked, "node", "full").select(
+        "node", F.coalesce("group_id", "first_id").alias("group_id"),
+        (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"))
+
+    picked = materialize(known.select("node").distinct().orderBy(F.xxhash64("node")).limit(AUDITED), "audited")
+    sample = (known.join(F.broadcast(picked), "node").select("node", "part", "unit")
+              .dropDuplicates(["node"]).toPandas())
+    audit = (known.select("node", "part", "unit")
+             .mapInPandas(partial(_true_links, sample=sample, min_cosine=min_cosine), "node long, true_links long")
              .groupBy("node").agg(F.sum("true_links").alias("true_links")).join(totals, "node", "left")
-             .agg(F.sum(F.least("links", "true_links")), F.sum("true_links")).first())
+             .agg(F.sum(F.least(F.coalesce("links", F.lit(0)), "true_links")), F.sum("true_links")).first())
     recall = (audit[0] or 0) / audit[1] if audit[1] else 1.0
 
-    result = rows.join(nodes_out, ["part", "unit"], "left")
-    component = F.coalesce("component_id", "vec_id")
-    return result.select(
-        "vec_id", F.coalesce(F.col("others") + F.col("copies") - 1, F.lit(0)).cast("long").alias("n_links"),
+    component = F.coalesce("group_id", "vec_id")
+    return rows.select("vec_id", "node").join(facts, "node", "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         component.alias("component_id"), F.coalesce(F.col("vec_id") == component, F.lit(False)).alias("kept"),
         F.lit(float(recall)).alias("recall"))
 
