@@ -213,6 +213,19 @@ def test_quality_limit_follows_the_shares_of_all_labelled_documents(spark, scrat
     assert 0.04 < (found["predicted"] == 0).mean() < 0.2
 
 
+def test_quality_learns_from_every_labelled_document(spark, monkeypatch):
+    monkeypatch.setattr(quality, "MAX_PER_CLASS", 20)
+    draw = np.random.default_rng(6)
+    seen, label = draw.uniform(size=(700, 23)), (np.arange(700) % 10 > 0).astype(int)
+    seen[:, 2] += label
+    rows = [(k, int(label[k]), seen[k].tolist()) for k in range(700)]
+    model = quality.train(spark.createDataFrame(rows, "doc_id long, label int, seen array<double>"))
+    assert np.allclose(model[0], quality.expand(seen).mean(axis=0))
+    ranks = np.sort(quality.strengths(seen, model))
+    assert np.isclose(model[3], ranks[69:71].mean())
+    assert ((quality.strengths(seen, model) > model[3]) == label).mean() > 0.95
+
+
 def test_quality_sees_the_last_words_of_a_text():
     # Made up: a text that ends in junk.
     words = [f"word{chr(97 + k % 26)}" for k in range(400)]

@@ -148,9 +148,3 @@ def texts_to_learn(docs: DataFrame, labels: DataFrame, max_per_class: int) -> Da
     chosen = materialize(chosen[0].union(chosen[1]), "picks")
     return (docs.select("doc_id", text.alias("text")).join(F.broadcast(chosen), "doc_id")
             .where(F.xxhash64("text") == F.col("pick")).select("text", "label"))
-
-
-def class_sizes(docs: DataFrame, labels: DataFrame) -> dict[int, int]:
-    """How many documents with a text have each label, 0 or 1, from ids and labels alone."""
-    known = docs.where("text is not null").select("doc_id").join(labels.where("label in (0, 1)"), "doc_id")
-    return {int(r.label): r["count"] for r in known.groupBy("label").count().collect()}
