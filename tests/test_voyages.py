@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import assert_same
 from wakelog.operators import annotated as A
+from wakelog.operators import history
 from wakelog.operators import voyages as V
 from wakelog.plans import bus_jobs, voyage_jobs
 from wakelog.plans import voyage_sql as S
@@ -95,3 +98,21 @@ def test_passage_plan_covers_every_route(spark, sf001):
     routes = spark.read.parquet(f"{sf001}/route_legs.parquet").select("vessel_id", "route_id").distinct()
     assert plan.count() == routes.count() == plan.join(routes, ["vessel_id", "route_id"]).count()
     assert plan.where("reachable").count() > 0
+
+
+def test_tasks_follow_the_rows(spark):
+    """Every vessel-day stays in one task, and more rows get more tasks."""
+    rows = spark.range(1000).selectExpr("id % 40 as vessel_id", "date_add(date'2025-05-01', cast(id % 7 as int)) as log_date")
+    spread = history.spread_chunks(rows, ["vessel_id"], 100 * history.ROWS_PER_TASK)
+    assert spread.rdd.getNumPartitions() == 100
+    placed = spread.withColumn("task", F.spark_partition_id())
+    tasks = placed.groupBy("vessel_id", "log_date").agg(F.count_distinct("task").alias("tasks"))
+    assert tasks.where("tasks > 1").count() == 0
+
+
+def test_voyages_are_the_same_however_rows_are_spread(spark, sf0001, monkeypatch):
+    before = voyage_jobs.voyage_logbook(spark, sf0001).toPandas()
+    monkeypatch.setattr(history, "ROWS_PER_TASK", 100)
+    after = voyage_jobs.voyage_logbook(spark, sf0001).toPandas()
+    keys = ["vessel_id", "voyage_no"]
+    pd.testing.assert_frame_equal(before.sort_values(keys, ignore_index=True), after.sort_values(keys, ignore_index=True))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from wakelog.config import MS_TO_KNOTS, AnnotatedProfile
 from wakelog.functions.geodesy import with_geodesic_nm
 from wakelog.operators.history import (CHUNK, carry_over, chunk_ends, chunk_window, previous_value,
-                                      running_sums, with_chunk)
+                                      running_sums, spread_chunks, with_chunk)
 
 DEFAULT = AnnotatedProfile()
 ORDER = ("ts", "seq")
@@ -107,7 +107,8 @@ def day_ends(rows: DataFrame, order: Sequence[str] = ORDER) -> DataFrame:
 
 
 def with_increments(rows: DataFrame, p: AnnotatedProfile = DEFAULT,
-                    order: Sequence[str] = ORDER, ends: DataFrame | None = None) -> DataFrame:
+                    order: Sequence[str] = ORDER, ends: DataFrame | None = None,
+                    row_count: int | None = None) -> DataFrame:
     """Add the per-row increments of the sequential meters.
 
     ``distance_nm``: geodesic leg from the vessel's previous valid fix, 0 on rows without a
@@ -116,11 +117,14 @@ def with_increments(rows: DataFrame, p: AnnotatedProfile = DEFAULT,
     are on (and idling) and ``0 < dt <= max_interval_s``; otherwise 0.
     Needs ``row_metrics``; adds the chunk column ``log_date`` and the in-day position.
     ``rows`` may be only some days of a history, if ``ends`` gives the ``day_ends`` of all.
+    With ``row_count``, about how many rows there are, no task gets more of them as a fleet grows.
     """
     order = list(order)
     rows = with_chunk(rows)
     prev_row, fix = _previous_row(), _fix()
     carried = carry_over(day_ends(rows, order) if ends is None else ends, KEY, CARRIED)
+    if row_count is not None:
+        rows = spread_chunks(rows, KEY, row_count)
     rows = rows.join(carried, [*KEY, CHUNK], "left")
     rows = (rows
             .withColumn(POSITION, F.row_number().over(chunk_window(KEY, order)))

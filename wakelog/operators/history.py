@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CHUNK = "log_date"
+# What a task of ``spread_chunks`` gets at most on average. A wide row takes some 200 bytes in every sort.
+ROWS_PER_TASK = 400_000
 
 
 def with_chunk(df: DataFrame, ts: str = "ts", chunk: str = CHUNK) -> DataFrame:
@@ -33,6 +35,20 @@ def with_chunk(df: DataFrame, ts: str = "ts", chunk: str = CHUNK) -> DataFrame:
     return df.withColumn(chunk, F.to_date(F.col(ts)))
 
 
+def spread_chunks(df: DataFrame, part: Sequence[str], rows: int, chunk: str = CHUNK) -> DataFrame:
+    """Deal out ``df``, of about ``rows`` rows, by ``(part, chunk)`` to as many tasks as its rows need.
+
+    Adaptive execution sizes tasks by their compressed bytes. Readings that hardly change compress so
+    well that a task would then sort millions of rows at once. Few rows are left to it as they are.
+    """
+    spark = df.sparkSession
+    if rows <= ROWS_PER_TASK * spark.sparkContext.defaultParallelism:
+        return df
+    # With fewer tasks than Spark's own shuffles have, a join would deal the rows out once more.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_TASK))
+    return df.repartition(tasks, *part, chunk)
+
+
 def chunk_window(part: Sequence[str], order: Sequence[str], chunk: str = CHUNK):
     return Window.partitionBy(*part, chunk).orderBy(*order)
 

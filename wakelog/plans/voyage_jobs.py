@@ -28,7 +28,8 @@ def power_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def voyage_logbook(spark: SparkSession, tables_dir: str, rules: V.VoyageRules = V.DEFAULT) -> DataFrame:
     """Every voyage of every vessel: when, from where to where, how far, engine hours."""
-    rows = V.voyage_rows(A.with_increments(A.row_metrics(read_telemetry(spark, tables_dir))), rules)
+    telemetry = read_telemetry(spark, tables_dir)
+    rows = V.voyage_rows(A.with_increments(A.row_metrics(telemetry), row_count=telemetry.count()), rules)
     # Numbering the voyages uses these rows twice.
     return V.logbook(materialize(rows, "voyage_rows"))
 
