@@ -87,3 +87,10 @@ def test_capture_rerun_gives_the_same_logs(spark, sf0001, scratch):
         rows = capture_logs(spark, sf0001, out_dir=f"{scratch}/logs").count()
         counts.append((rows, read_daily_logs(spark, f"{scratch}/logs").count()))
     assert counts[0] == counts[1] and counts[0][0] == counts[0][1] > 0
+
+
+def test_messages_are_sorted_only_once_dealt_out(spark, sf0001, capsys):
+    """Sorting whole input splits, payloads included, would take memory that grows with the files."""
+    J.read_messages(spark, sf0001).explain()
+    plan = capsys.readouterr().out  # from the result down to the scan
+    assert "Aggregate" in plan and plan.rindex("Aggregate") < plan.rindex("Exchange")

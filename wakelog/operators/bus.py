@@ -31,11 +31,12 @@ def read_messages(messages: DataFrame) -> DataFrame:
     """One row per ``(vessel_id, seq)``, keeping the earliest ``received_at``.
 
     Repeated deliveries carry the same message; each column is taken from the earliest
-    delivery that has it, so a delivery with a lost field does not blank the message. A
-    partial aggregate removes most copies before the shuffle.
+    delivery that has it, so a delivery with a lost field does not blank the message. Payloads
+    are texts, which Spark sorts to aggregate them. The deliveries are dealt out by message
+    first, so that this happens once and a task never sorts a whole input split.
     """
     cols = ["ts", "kind", "sender_id", "service_name", "path", "payload"]
-    return (messages.groupBy("vessel_id", "seq")
+    return (messages.repartition("vessel_id", "seq").groupBy("vessel_id", "seq")
             .agg(F.min("received_at").alias("received_at"),
                  *[F.min_by(c, F.when(F.col(c).isNotNull(), F.col("received_at"))).alias(c)
                    for c in cols])
