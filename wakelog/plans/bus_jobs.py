@@ -146,7 +146,7 @@ def _passed(connections: DataFrame, updates: DataFrame, sm: DataFrame, cfg: Capt
     its own input, so what a step gives the next is computed once instead of once per use."""
     scans = materialize(B.scan_snapshot(connections, sm, cfg), "scans")
     resolved = B.resolve_senders(updates, B.lifetimes(connections, sm, cfg))
-    return scans, C.suppress_unchanged(materialize(B.route(resolved, sm), "routed"), scans)
+    return scans, C.suppress_unchanged(materialize(B.route(resolved, sm).drop("text"), "routed"), scans)
 
 
 def suppress_unchanged(spark: SparkSession, tables_dir: str, cfg: CaptureConfig = B.DEFAULT) -> DataFrame:
