@@ -94,3 +94,11 @@ def test_messages_are_sorted_only_once_dealt_out(spark, sf0001, capsys):
     J.read_messages(spark, sf0001).explain()
     plan = capsys.readouterr().out  # from the result down to the scan
     assert "Aggregate" in plan and plan.rindex("Aggregate") < plan.rindex("Exchange")
+
+
+def test_heartbeats_are_not_stored(spark, sf0001, scratch, monkeypatch):
+    """They are most of the rows and repeat a snapshot, so only snapshots are kept beside the logs."""
+    kept, materialize = [], J.materialize
+    monkeypatch.setattr(J, "materialize", lambda df, name: kept.append(df.columns) or materialize(df, name))
+    assert J.capture_logs(spark, sf0001, f"{scratch}/logs").where("heartbeat").count() > 0
+    assert kept and not any("heartbeat" in columns for columns in kept)
