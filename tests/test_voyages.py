@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pandas as pd
 import pytest
@@ -116,3 +117,12 @@ def test_voyages_are_the_same_however_rows_are_spread(spark, sf0001, monkeypatch
     after = voyage_jobs.voyage_logbook(spark, sf0001).toPandas()
     keys = ["vessel_id", "voyage_no"]
     pd.testing.assert_frame_equal(before.sort_values(keys, ignore_index=True), after.sort_values(keys, ignore_index=True))
+
+
+def test_annotated_traffic_takes_little_space(spark, sf0001, scratch):
+    """Most captured rows repeat the one before, so files of them are small and still hold every row."""
+    summary = bus_jobs.traffic_run(spark, sf0001, scratch)
+    points = summary.agg(F.sum("data_points")).first()[0]
+    files = [os.path.join(d, f) for d, _, names in os.walk(f"{scratch}/annotated") for f in names]
+    assert spark.read.option("header", True).csv(f"{scratch}/annotated").count() == points
+    assert sum(os.path.getsize(f) for f in files) < 40 * points
