@@ -97,8 +97,9 @@ def test_messages_are_sorted_only_once_dealt_out(spark, sf0001, capsys):
 
 
 def test_heartbeats_are_not_stored(spark, sf0001, scratch, monkeypatch):
-    """They are most of the rows and repeat a snapshot, so only snapshots are kept beside the logs."""
+    """They are most of the rows and repeat a snapshot, so only snapshots are kept beside the logs; nor are texts,
+    which no later step reads."""
     kept, materialize = [], J.materialize
     monkeypatch.setattr(J, "materialize", lambda df, name: kept.append(df.columns) or materialize(df, name))
     assert J.capture_logs(spark, sf0001, f"{scratch}/logs").where("heartbeat").count() > 0
-    assert kept and not any("heartbeat" in columns for columns in kept)
+    assert kept and not any({"heartbeat", "text"} & set(columns) for columns in kept)

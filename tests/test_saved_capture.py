@@ -4,6 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from wakelog.operators import bus as B
+from wakelog.operators import capture_state as S
 from wakelog.plans import bus_jobs
 from wakelog.plans.saved_capture import SavedCapture, capture_state_snapshots
 from wakelog.sources.tables import MESSAGES_SCHEMA, read_table
@@ -68,3 +70,9 @@ def test_resumed_capture_equals_one_capture(spark, sf0001, scratch):
 def test_every_day_with_messages_has_a_state(spark, odd):
     days = read_table(spark, odd, "messages").select("vessel_id", F.to_date("ts")).distinct()
     assert capture_state_snapshots(spark, odd).count() == days.count()
+
+
+def test_followed_updates_leave_out_texts(spark, sf0001):
+    """No later step reads them, so they aren't stored."""
+    messages = B.read_messages(read_table(spark, sf0001, "messages"))
+    assert "text" not in S.follow(messages, read_table(spark, sf0001, "sensor_map")).routed.columns
