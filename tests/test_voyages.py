@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import gzip
 import os
 
 import pandas as pd
@@ -123,6 +125,7 @@ def test_annotated_traffic_takes_little_space(spark, sf0001, scratch):
     """Most captured rows repeat the one before, so files of them are small and still hold every row."""
     summary = bus_jobs.traffic_run(spark, sf0001, scratch)
     points = summary.agg(F.sum("data_points")).first()[0]
-    files = [os.path.join(d, f) for d, _, names in os.walk(f"{scratch}/annotated") for f in names]
+    files = glob.glob(f"{scratch}/annotated/*.csv.gz")
     assert spark.read.option("header", True).csv(f"{scratch}/annotated").count() == points
-    assert sum(os.path.getsize(f) for f in files) < 40 * points
+    text = sum(len(gzip.open(f).read()) for f in files)
+    assert 0 < 2 * sum(os.path.getsize(f) for f in files) < text
