@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import glob
+import os
+
 from pyspark.sql import functions as F
 
 from oracle import assert_same
@@ -41,3 +44,28 @@ def test_readers_leave_out_expired_days_only(spark, sf0001, scratch):
     got = {(r[0], r[1]) for r in live.select("vessel_id", "log_date").distinct().collect()}
     assert expired and not (got & expired)
     assert len(got) + len(expired) == manifest.count()
+
+def _logs(folder):
+    logs = {}
+    for file in glob.glob(f"{folder}/*/*/*.csv"):
+        with open(file, encoding="utf-8") as log:
+            logs.setdefault(os.path.relpath(os.path.dirname(file), folder), []).append(log.read())
+    return logs
+
+def test_new_logs_cost_one_file_each_and_read_like_added_ones(spark, scratch):
+    # Made-up readings: missing ones, no number, very small and very large ones, times out of order.
+    rows = spark.sql("""SELECT * FROM VALUES
+        (1L, TIMESTAMP_NTZ'2025-06-01 10:00:00.000001', 50D, 48.1D, -1e-7D, NULL, NULL, 1.5D),
+        (1L, TIMESTAMP_NTZ'2025-06-01 09:00:00', double('NaN'), NULL, 12345678.9D, 50.25D, -1.5D, 0D),
+        (1L, TIMESTAMP_NTZ'2025-06-02 00:00:00', NULL, NULL, NULL, NULL, NULL, NULL),
+        (NULL, TIMESTAMP_NTZ'2025-06-02 23:59:59.5', 1D, 2D, 3D, 4D, 5D, 6D)
+        AS t(vessel_id, ts, soc, voltage, current, gps_lat, gps_lon, gps_speed)""")
+    sinks.write_daily_logs(rows, f"{scratch}/new")
+    os.makedirs(f"{scratch}/existing")
+    sinks.write_daily_logs(rows, f"{scratch}/existing")
+    new = _logs(f"{scratch}/new")
+    assert len(new) == 3 and new == _logs(f"{scratch}/existing")
+    assert sum(len(files) for _, _, files in os.walk(f"{scratch}/new")) == 3 + len(["_SUCCESS"])
+    assert sorted(os.listdir(scratch)) == ["existing", "new"]
+    sinks.write_daily_logs(rows.where("vessel_id = 1"), f"{scratch}/new")
+    assert sinks.read_daily_logs(spark, f"{scratch}/new").count() == 4 + 3
